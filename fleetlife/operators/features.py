@@ -48,7 +48,7 @@ def training_features(clean: DataFrame, fit: DataFrame | None = None,
     labelled = labelled.withColumn("label1", label_from_rul(F.col("RUL"), horizon))
     rolled = rolled_readings(minmax_apply(labelled, fit), width)
     kept = rolled.filter(F.col("pos") > F.lit(warmup)).withColumn("_tpos", F.col("pos") - warmup)
-    split = tail_split(kept, "dataset", ("unit_id", "_tpos"), share)
+    split = tail_split(kept, "dataset", ("unit_id", "cycle"), share)
     return split.select(*FEATURE_COLUMNS, "is_validation")
 
 

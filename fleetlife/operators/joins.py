@@ -1,27 +1,18 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Joins of a large table to a per-key summary.
+
+Summaries (per unit, per dataset, per block) are joined back without a
+broadcast hint.  Adaptive execution measures the summary after its shuffle
+and broadcasts it only when it is below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; above that the join stays
+sort-merge, and skewed partitions of the large side are split.  This keeps the
+size check at run time, where the size is known, without an extra job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count we are willing to ship to every executor (keys plus a few
-# numbers per row: well under 100 MB).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast after counting it; otherwise leave it to a shuffle join.
-
-    The count runs one cheap job on an already aggregated table.  Above the
-    limit the join falls back to sort-merge, where adaptive execution splits
-    skewed partitions of the large side.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``big.join(small)`` with a size-checked broadcast of ``small``."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """``big.join(small)``; the broadcast choice is left to the runtime size check."""
+    return big.join(small, on, how)

@@ -43,27 +43,30 @@ def failure_cycle_per_unit(clean: DataFrame, rul_truth: DataFrame) -> DataFrame:
 
 
 def _failure_cycles(clean: DataFrame, rul_truth: DataFrame | None) -> DataFrame:
-    """Per unit: the cycle at which it fails (NULL for test units without truth)."""
-    last = clean.groupBy("unit_id").agg(F.max("cycle").alias("_last"),
-                                        F.max("split").alias("_split"))
+    """Per unit and split: the cycle at which it fails (NULL for test units without truth).
+
+    Train rows fail at the unit's last train cycle; test rows at the unit's
+    last test cycle plus the truth's remaining cycles.
+    """
+    last = clean.groupBy("unit_id", "split").agg(F.max("cycle").alias("_last"))
     if rul_truth is None:
-        return last.select("unit_id", F.col("_last").alias("_fail"))
+        return last.select("unit_id", "split", F.col("_last").alias("_fail"))
     truth = dedupe_truth(rul_truth).groupBy("unit_id").agg(F.max("more").alias("_more"))
     j = last.join(truth, "unit_id", "left")
-    fail = F.when(F.col("_split") == "train", F.col("_last")).otherwise(
+    fail = F.when(F.col("split") == "train", F.col("_last")).otherwise(
         F.col("_last") + F.col("_more"))
-    return j.select("unit_id", fail.alias("_fail"))
+    return j.select("unit_id", "split", fail.alias("_fail"))
 
 
 def with_rul(clean: DataFrame, rul_truth: DataFrame | None = None) -> DataFrame:
     """Add ``RUL`` to clean readings of either split.
 
-    Train rows: unit's last cycle minus cycle.  Test rows: last cycle + truth's
-    ``more`` minus cycle, NULL when the unit has no truth.  A frame holding
-    a single split may pass ``rul_truth=None`` for train.
+    Train rows: unit's last train cycle minus cycle.  Test rows: last test
+    cycle + truth's ``more`` minus cycle, NULL when the unit has no truth.  A
+    frame holding only train rows may pass ``rul_truth=None``.
     """
     fail = _failure_cycles(clean, rul_truth)
-    return join_small(clean, fail, "unit_id", "left").withColumn(
+    return join_small(clean, fail, ["unit_id", "split"], "left").withColumn(
         "RUL", F.col("_fail") - F.col("cycle")).drop("_fail")
 
 

@@ -108,20 +108,26 @@ def tail_split(df: DataFrame, group: str, order_keys, share: float,
                tail_is_floor: bool = True, out: str = "is_validation") -> DataFrame:
     """Mark the tail of each ``group`` in ``order_keys`` order as validation.
 
-    ``order_keys`` is (unit column, within-unit position column).  Global
-    position = rows of earlier units in the group + the row's position, where
-    the per-unit counts are totalled on a small table instead of a window over
-    all rows.  With ``tail_is_floor`` the last ``floor(share n)`` rows are
-    validation; otherwise the first ``floor((1 - share) n)`` rows train.
+    ``order_keys`` is (unit column, within-unit order column).  The global
+    position ``_gpos`` = rows of earlier units in the group + the row's
+    position within (group, unit); the per-unit counts are totalled on a small
+    table instead of running a window over all rows of the group.  With
+    ``tail_is_floor`` the last ``floor(share n)`` rows are validation;
+    otherwise the first ``floor((1 - share) n)`` rows train.
     """
-    unit, pos = order_keys
-    counts = df.groupBy(group, unit).agg(F.count(F.lit(1)).alias("_cnt"))
+    unit, order = order_keys
+    d = with_position(df.withColumnRenamed("pos", "_pos_in") if "pos" in df.columns else df,
+                      keys=(group, unit), order=order)
+    d = d.withColumnRenamed("pos", "_upos")
+    if "_pos_in" in d.columns:
+        d = d.withColumnRenamed("_pos_in", "pos")
+    counts = d.groupBy(group, unit).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
     counts = (counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
                     .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(group)))
                     .drop("_cnt"))
-    j = join_small(df, counts, [group, unit])
-    gpos = (F.col("_off") + F.col(pos)).cast("long")
+    j = join_small(d, counts, [group, unit])
+    gpos = (F.col("_off") + F.col("_upos")).cast("long")
     n = F.col("_n")
     if tail_is_floor:
         n_train = n - F.floor(n * F.lit(share))
@@ -129,4 +135,4 @@ def tail_split(df: DataFrame, group: str, order_keys, share: float,
         n_train = F.floor(n * F.lit(1.0 - share))
     return (j.withColumn("_gpos", gpos)
              .withColumn(out, F.col("_gpos") > n_train)
-             .drop("_off", "_n"))
+             .drop("_off", "_n", "_upos"))

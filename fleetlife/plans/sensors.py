@@ -123,7 +123,7 @@ def split_tail_rows(spark: SparkSession, folder: str, share: float = 0.2,
              .select("unit_id", "cycle", "dataset"))
     kept = windows.trim_warmup(windows.with_position(train), k).withColumn(
         "_tpos", F.col("pos") - k)
-    s = windows.tail_split(kept, "dataset", ("unit_id", "_tpos"), share)
+    s = windows.tail_split(kept, "dataset", ("unit_id", "cycle"), share)
     return s.select("dataset", "unit_id", "cycle", F.col("_gpos").alias("pos"), "is_validation")
 
 
@@ -168,10 +168,10 @@ def prepare_test_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder)
-    lab = labels.label_horizon(c, truth(spark, folder))
-    units = c.select("unit_id", "dataset").dropDuplicates(["unit_id"])
-    return profile.label_distribution(lab.join(units, "unit_id"))
+    c = clean(spark, folder).select("unit_id", "cycle", "dataset", "split")
+    lab = labels.with_rul(c, truth(spark, folder)).withColumn(
+        "label1", labels.label_from_rul(F.col("RUL")))
+    return profile.label_distribution(lab)
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

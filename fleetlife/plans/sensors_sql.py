@@ -38,8 +38,8 @@ FROM clean c LEFT JOIN truth t USING (unit_id) WHERE c.split = 'test'"""
 LABELS_CTE = f"""
 labels AS (
   SELECT c.unit_id, c.cycle, c.split, c.dataset,
-         CASE WHEN c.split = 'train' THEN max(c.cycle) OVER (PARTITION BY c.unit_id) - c.cycle
-              ELSE max(c.cycle) OVER (PARTITION BY c.unit_id) + t.more - c.cycle END AS RUL
+         CASE WHEN c.split = 'train' THEN max(c.cycle) OVER (PARTITION BY c.unit_id, c.split) - c.cycle
+              ELSE max(c.cycle) OVER (PARTITION BY c.unit_id, c.split) + t.more - c.cycle END AS RUL
   FROM clean c LEFT JOIN truth t USING (unit_id))"""
 
 LABEL_HORIZON_SQL = f"""WITH {CLEAN_CTE}, {TRUTH_CTE}, {LABELS_CTE}
@@ -81,11 +81,18 @@ _ROLL = ", ".join(
     f"CASE WHEN count({c}) OVER w = 5 THEN avg({c}) OVER w END AS MA{c}, "
     f"CASE WHEN count({c}) OVER w = 5 THEN stddev_samp({c}) OVER w END AS STD{c}"
     for c in ROLLED)
-ROLLED_CTE = f"""
+
+
+def _rolled_cte(where: str = "TRUE") -> str:
+    return f"""
 rolled AS (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY cycle) AS pos, {_ROLL}
-           FROM scaled WINDOW w AS (PARTITION BY unit_id ORDER BY cycle
+           FROM scaled WHERE {where} WINDOW w AS (PARTITION BY unit_id ORDER BY cycle
                                     ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))"""
 
+
+ROLLED_CTE = _rolled_cte()
+TRAIN_ROLLED_CTE = _rolled_cte("split = 'train'")
+
 ROLLING_FEATURES_SQL = f"""WITH {CLEAN_CTE}, {FIT_CTE}, {SCALED_CTE}, {ROLLED_CTE}
 SELECT unit_id, cycle, {", ".join("MA" + c for c in ROLLED)}, {", ".join("STD" + c for c in ROLLED)}
 FROM rolled"""
@@ -100,7 +107,7 @@ trimmed AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY unit_id,
                    count(*) OVER (PARTITION BY dataset) AS n
             FROM trainf WHERE pos > 45)"""
 
-PREPARE_TRAINING_FEATURES_SQL = f"""WITH {CLEAN_CTE}, {FIT_CTE}, {SCALED_CTE}, {ROLLED_CTE}, {TRAIN_FEATURES_CTE}
+PREPARE_TRAINING_FEATURES_SQL = f"""WITH {CLEAN_CTE}, {FIT_CTE}, {SCALED_CTE}, {TRAIN_ROLLED_CTE}, {TRAIN_FEATURES_CTE}
 SELECT dataset, unit_id, cycle, RUL, label1, {", ".join(MODEL_INPUTS)},
        gpos > n - floor(0.2 * n) AS is_validation
 FROM trimmed"""
@@ -176,9 +183,10 @@ d AS (SELECT s.* REPLACE (CAST(s.cycle AS DOUBLE) AS cycle),
       FROM scaled s WHERE split = 'train')
 {_DESC}"""
 
-TABLE_SHAPE_SQL = f"""WITH {CLEAN_CTE}, {TRUTH_CTE}, {FIT_CTE}, {SCALED_CTE}, {ROLLED_CTE}, {TRAIN_FEATURES_CTE}
+TABLE_SHAPE_SQL = f"""WITH {CLEAN_CTE}, {TRUTH_CTE}, {FIT_CTE}, {SCALED_CTE}, {TRAIN_ROLLED_CTE}, {TRAIN_FEATURES_CTE}
 SELECT 'training_features' AS "table", dataset, count(*) AS n_rows, CAST(53 AS INTEGER) AS n_columns,
        count(DISTINCT unit_id) AS n_units FROM trimmed GROUP BY dataset
 UNION ALL
-SELECT 'test_latest', dataset, count(DISTINCT unit_id), CAST(53 AS INTEGER), count(DISTINCT unit_id)
-FROM clean WHERE split = 'test' GROUP BY dataset"""
+SELECT 'test_latest', dataset, count(*), CAST(53 AS INTEGER), count(DISTINCT unit_id)
+FROM (SELECT unit_id, arg_max(dataset, cycle) AS dataset FROM clean WHERE split = 'test' GROUP BY unit_id)
+GROUP BY dataset"""

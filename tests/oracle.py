@@ -13,12 +13,12 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     con.sql("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.sql(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return con.sql(sql).df()
 
 
 def _norm(v, places):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
