@@ -53,21 +53,25 @@ def training_features(clean: DataFrame, fit: DataFrame | None = None,
 
 
 def latest_state(clean: DataFrame, fit: DataFrame, n: int = ROLL_WIDTH,
-                 width: int = ROLL_WIDTH) -> DataFrame:
+                 width: int = ROLL_WIDTH, keys=("unit_id",), carry=()) -> DataFrame:
     """Each unit's highest-cycle row, scaled and rolled over its last ``n`` rows.
 
     Adds ``n_rows_seen`` (rows available, at most ``n``).  Rolling columns are
-    NULL when fewer than ``width`` rows exist or a frame value is NULL.
+    NULL when fewer than ``width`` rows exist or a frame value is NULL.  The
+    top-``n`` cut runs before the shuffle, so only ``n`` rows per unit move,
+    and the rolling window reuses that partitioning.
     """
-    last = latest_n(clean.select("unit_id", "cycle", "dataset", "split", *SCALED[1:]), n)
+    keys = list(keys)
+    extra = ["split"] if "split" in clean.columns else []
+    last = latest_n(clean.select(*keys, "cycle", "dataset", *extra, *carry, *SCALED[1:]), n, keys=keys)
     scaled = minmax_apply(last, fit)
-    w = Window.partitionBy("unit_id").orderBy("cycle").rowsBetween(-(width - 1), 0)
+    w = Window.partitionBy(*keys).orderBy("cycle").rowsBetween(-(width - 1), 0)
     exprs = {}
     for c in ROLLED:
         full = F.count(F.col(c)).over(w) == F.lit(width)
         exprs[f"MA{c}"] = F.when(full, F.avg(c).over(w))
         exprs[f"STD{c}"] = F.when(full, F.stddev_samp(c).over(w))
-    exprs["n_rows_seen"] = F.count(F.lit(1)).over(Window.partitionBy("unit_id"))
+    exprs["n_rows_seen"] = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return scaled.withColumns(exprs).filter(F.col("rank_from_end") == 1).drop("rank_from_end")
 
 

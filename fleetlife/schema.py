@@ -54,3 +54,13 @@ READINGS_SCHEMA = T.StructType(
        T.StructField("recorded_at", T.TimestampType()),
        T.StructField("received_at", T.TimestampType())]
 )
+
+# An example linear failure model over MODEL_INPUTS, used when a job is run
+# without fitted coefficients: it weighs the rolling means of the wear sensors
+# that rise towards failure positively and those that fall negatively.
+EXAMPLE_INTERCEPT = -6.0
+EXAMPLE_WEIGHTS = (
+    [2.0, 0.0, 0.0] + [0.0] * len(ROLLED)
+    + [1.5, 1.5, 1.5, -1.5, -1.5, 1.5, 1.0, 1.5, -1.5, 1.5, 1.0, 1.5, 1.5, -1.5, -1.5]
+    + [0.0] * len(ROLLED)
+)
