@@ -32,6 +32,11 @@ def scaled_readings(clean: DataFrame, fit: DataFrame) -> DataFrame:
     return minmax_apply(clean.select("unit_id", "cycle", "dataset", "split", *SCALED[1:]), fit)
 
 
+def scaled_readings_of(rows: DataFrame, fit: DataFrame) -> DataFrame:
+    """``rows`` (with ``dataset``, ``cycle`` and raw values) with the 25 features scaled."""
+    return minmax_apply(rows, fit, features=[c for c in SCALED if c in rows.columns or c == "cycle_norm"])
+
+
 def rolled_readings(scaled: DataFrame, width: int = ROLL_WIDTH) -> DataFrame:
     """Scaled readings with ``pos`` and the 30 rolling statistics."""
     return rolling_stats(with_position(scaled), ROLLED, width)
