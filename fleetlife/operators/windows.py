@@ -31,11 +31,13 @@ POS_BLOCK = 4096
 
 
 def with_position(df: DataFrame, keys=("unit_id",), order: str = "cycle",
-                  cycle_block: int = CYCLE_BLOCK, with_count: bool = False) -> DataFrame:
-    """Add ``pos``, the 1-based row number by ``order`` within ``keys``.
+                  cycle_block: int = CYCLE_BLOCK, with_count: bool = False,
+                  tiebreak=()) -> DataFrame:
+    """Add ``pos``, the 1-based row number by ``order`` (then ``tiebreak``) within ``keys``.
 
-    ``order`` must be unique within ``keys`` (true for clean readings).  With
-    ``with_count`` the unit's row count is added as ``n_rows``.
+    ``order`` is numeric; ``(order, *tiebreak)`` must be unique within
+    ``keys`` (true for clean readings by cycle).  With ``with_count`` the
+    unit's row count is added as ``n_rows``.
     """
     keys = list(keys)
     d = df.withColumn("_cb", F.floor(F.col(order) / F.lit(cycle_block)))
@@ -46,7 +48,7 @@ def with_position(df: DataFrame, keys=("unit_id",), order: str = "cycle",
         offs = offs.withColumn("n_rows", F.sum("_cnt").over(Window.partitionBy(*keys)))
     offs = offs.drop("_cnt")
     j = join_small(d, offs, keys + ["_cb"])
-    rn = F.row_number().over(Window.partitionBy(*keys, "_cb").orderBy(order))
+    rn = F.row_number().over(Window.partitionBy(*keys, "_cb").orderBy(order, *tiebreak))
     return j.withColumn("pos", (F.col("_off") + rn).cast("long")).drop("_cb", "_off")
 
 
