@@ -80,3 +80,39 @@ def merge_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
         F.count_if(F.col("_new_at") > F.col("_old_at")).alias("n_replaced"),
         F.count_if(F.col("_new_at") <= F.col("_old_at")).alias("n_unchanged"),
     )
+
+
+MERGE_PARTS = 64
+
+
+def _part(df: DataFrame, parts: int) -> DataFrame:
+    return df.withColumn("_part", F.pmod(F.xxhash64("unit_id"), F.lit(parts)).cast("int"))
+
+
+def write_clean_table(clean: DataFrame, path: str, parts: int = MERGE_PARTS) -> None:
+    """Store a clean table hash-partitioned by unit, the layout :func:`merge_into` updates in place."""
+    _part(clean.select(*READINGS_COLUMNS), parts).write.mode("overwrite").partitionBy("_part").parquet(path)
+
+
+def read_clean_table(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*READINGS_COLUMNS)
+
+
+def merge_into(spark, path: str, batch: DataFrame, staging: str, parts: int = MERGE_PARTS) -> DataFrame:
+    """Merge a landed batch into the stored clean table at ``path``, rewriting only touched partitions.
+
+    Only the hash partitions holding the batch's units are read, merged
+    (latest arrival wins) and overwritten, with dynamic partition overwrite;
+    the rest of the table is not touched.  Returns the counts of inserted,
+    replaced and unchanged keys.  Merging the same batch again changes nothing.
+    """
+    b = _part(clean_readings(batch), parts)
+    touched = [r[0] for r in b.select("_part").distinct().collect()]
+    old = spark.read.parquet(path).filter(F.col("_part").isin(touched))
+    counts = merge_counts(old.select(*READINGS_COLUMNS), b.select(*READINGS_COLUMNS))
+    counts = spark.createDataFrame([counts.first()], counts.schema)
+    merged = _part(clean_readings(old.select(*READINGS_COLUMNS).unionByName(b.select(*READINGS_COLUMNS))), parts)
+    merged.write.mode("overwrite").partitionBy("_part").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("_part").parquet(path))
+    return counts

@@ -215,16 +215,21 @@ def persist_fitted_scaler(spark: SparkSession, folder: str, out_dir: str | None
     return scaling.with_range_used(load_scaler(spark, path))
 
 
-def merge_readings_increment(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """Clean the rows landed before ``cutoff`` and merge the later ones in by key.
+def merge_readings_increment(spark: SparkSession, folder: str, cutoff=None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Store the readings landed before ``cutoff`` as a clean table, then merge the rest in place.
 
-    Without a cutoff, the median arrival time of the table is used.
+    Without a cutoff, the median arrival time of the table is used.  The
+    merge counts (inserted, replaced, unchanged keys) are written beside the
+    table; the merged table is returned.
     """
+    out = out_dir or job_dir(spark, "merge_increment")
     r = readings(spark, folder)
     if cutoff is None:
         cutoff = r.agg(F.percentile_approx("received_at", 0.5).alias("c")).first()["c"]
-    existing = cleaning.clean_readings(r.filter(F.col("received_at") < F.lit(cutoff)))
-    batch = r.filter(F.col("received_at") >= F.lit(cutoff))
-    return cleaning.merge_increment(existing, batch)
-
-
+    table = os.path.join(out, "clean")
+    cleaning.write_clean_table(cleaning.clean_readings(r.filter(F.col("received_at") < F.lit(cutoff))), table)
+    counts = cleaning.merge_into(spark, table, r.filter(F.col("received_at") >= F.lit(cutoff)),
+                                 os.path.join(out, "staging"))
+    counts.write.mode("overwrite").parquet(os.path.join(out, "merge_counts"))
+    return cleaning.read_clean_table(spark, table)
