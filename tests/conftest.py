@@ -26,6 +26,11 @@ def sf_small():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf_tiny():
     return os.path.join(data_root(), "sf0.001")

@@ -59,13 +59,14 @@ def test_classifiers_reload_and_counts(spark, sf_small, out):
     assert os.path.isdir(os.path.join(d, "scaler", "scaler_model"))
 
 
-def test_sequence_model_beats_majority(spark, sf_small, out):
+def test_sequence_model_beats_majority(spark, sf_large, out):
+    # the smaller sets hold only a handful of test engines per dataset
     res = {r.split: r for r in models.train_sequence_failure_model(
-        spark, sf_small, out_dir=os.path.join(out, "seq")).collect()}
+        spark, sf_large, out_dir=os.path.join(out, "seq")).collect()}
     t = res["test"]
     n = t.tp + t.fp + t.fn + t.tn
     assert t.tp / max(1, t.tp + t.fn) >= 0.5
-    assert t.accuracy > max(t.tp + t.fn, t.tn + t.fp) / n or t.accuracy == 1.0
+    assert t.accuracy > max(t.tp + t.fn, t.tn + t.fp) / n
 
 
 def test_external_model_agrees_with_mllib(spark, sf_small, out):
