@@ -190,3 +190,9 @@ UNION ALL
 SELECT 'test_latest', dataset, count(*), CAST(53 AS INTEGER), count(DISTINCT unit_id)
 FROM (SELECT unit_id, arg_max(dataset, cycle) AS dataset FROM clean WHERE split = 'test' GROUP BY unit_id)
 GROUP BY dataset"""
+
+CLEANING_REPORT_SQL = f"""
+WITH r AS (SELECT unit_id, cycle, {_VALS}, dataset, split, source_file, recorded_at, received_at FROM readings),
+k AS (SELECT unit_id, cycle, count(*) AS n, count(DISTINCT r) AS v FROM r GROUP BY unit_id, cycle)
+SELECT CAST(sum(n) AS BIGINT) AS n_input, CAST(sum(n) - sum(v) AS BIGINT) AS n_exact_repeats,
+       CAST(sum(v) - count(*) AS BIGINT) AS n_superseded, count(*) AS n_clean FROM k"""

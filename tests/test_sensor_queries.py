@@ -27,6 +27,7 @@ CASES = [
     ("label_distribution", sensors_sql.LABEL_DISTRIBUTION_SQL),
     ("describe_columns", sensors_sql.DESCRIBE_COLUMNS_SQL),
     ("table_shape", sensors_sql.TABLE_SHAPE_SQL),
+    ("clean_readings_report", sensors_sql.CLEANING_REPORT_SQL),
 ]
 
 
