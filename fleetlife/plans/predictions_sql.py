@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from .sensors_sql import CLEAN_CTE, LABELS_CTE, TRUTH_CTE
+from .sensors_sql import CLEAN_CTE, LABELS_CTE, TRUTH_CTE, not_nan
 
 _LP = f"""WITH {CLEAN_CTE}, {TRUTH_CTE}, {LABELS_CTE},
-preds AS (SELECT * REPLACE (CASE WHEN isnan(score) THEN NULL ELSE score END AS score)
+preds AS (SELECT * REPLACE (CASE WHEN {not_nan('score')} THEN score END AS score)
           FROM (SELECT DISTINCT ON (prediction_id) * FROM predictions)),
 lp AS (SELECT p.*, l.split, CAST(CASE WHEN l.RUL <= 30 THEN 1 ELSE 0 END AS INTEGER) AS label1
        FROM preds p JOIN labels l USING (unit_id, cycle)),
@@ -94,13 +94,13 @@ SELECT c.model_name, c.model_version, c.split, c.n, c.accuracy,
        CASE WHEN ap = 0 THEN 0.0 ELSE tp / ap END AS recall, a.auc
 FROM card c LEFT JOIN auc a USING (model_name, model_version, split)"""
 
-LATEST_PREDICTION_PER_UNIT_SQL = """
-WITH p AS (SELECT * REPLACE (CASE WHEN isnan(score) THEN NULL ELSE score END AS score)
+LATEST_PREDICTION_PER_UNIT_SQL = f"""
+WITH p AS (SELECT * REPLACE (CASE WHEN {not_nan('score')} THEN score END AS score)
            FROM (SELECT DISTINCT ON (prediction_id) * FROM predictions))
 SELECT model_name, unit_id,
        arg_max(model_version, (scored_at, prediction_id)) AS model_version,
        arg_max(cycle, (scored_at, prediction_id)) AS cycle,
-       (arg_max({'s': score}, (scored_at, prediction_id))).s AS score,
+       (arg_max({{'s': score}}, (scored_at, prediction_id))).s AS score,
        arg_max(predicted, (scored_at, prediction_id)) AS predicted,
        max(scored_at) AS scored_at, count(*) AS n_scored
 FROM p GROUP BY model_name, unit_id"""

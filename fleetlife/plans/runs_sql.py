@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-_EPOCHS = """
+from .sensors_sql import not_nan
+
+_EPOCHS = f"""
 ep AS (SELECT run_id, epoch, phase, CAST(sum(n) AS BIGINT) AS n,
-              CASE WHEN count(*) FILTER (WHERE loss IS NULL OR isnan(loss)) = 0
+              CASE WHEN count(*) FILTER (WHERE loss IS NULL OR NOT {not_nan('loss')}) = 0
                    THEN sum(loss * n) / sum(n) END AS loss,
               sum(correct) / sum(n) AS accuracy
        FROM epoch_batches GROUP BY run_id, epoch, phase)"""
@@ -20,9 +22,9 @@ SELECT run_id, epoch, greatest(coalesce(max(accuracy) OVER (PARTITION BY run_id
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0), 0) AS best_so_far
 FROM ep WHERE phase = 'val'"""
 
-_VALS = """
+_VALS = f"""
 m AS (SELECT DISTINCT * FROM run_metrics),
-mv AS (SELECT * FROM m WHERE value IS NOT NULL AND NOT isnan(value))"""
+mv AS (SELECT * FROM m WHERE value IS NOT NULL AND {not_nan('value')})"""
 
 EARLY_STOP_EPOCH_SQL = f"""WITH {_VALS},
 v AS (SELECT run_id, step, value FROM mv WHERE metric = 'val_loss'
@@ -59,14 +61,14 @@ j AS (SELECT r.parent_run_id, r.run_id, r.params.learning_rate AS learning_rate,
 SELECT *, CAST(row_number() OVER (PARTITION BY parent_run_id ORDER BY final_best DESC NULLS LAST, run_id)
                AS INTEGER) AS rank FROM j"""
 
-_LAST = """
+_LAST = f"""
 m AS (SELECT DISTINCT * FROM run_metrics),
 ch AS (SELECT run_id, parent_run_id, iteration, params.model_family AS model_family FROM runs
        WHERE run_type = 'search_child')"""
 
 RUN_METRICS_PIVOT_SQL = f"""WITH {_LAST},
 lv AS (SELECT ch.parent_run_id, ch.iteration, m.metric,
-              arg_max(CASE WHEN isnan(m.value) THEN NULL ELSE m.value END, m.step) AS value
+              arg_max(CASE WHEN {not_nan('m.value')} THEN m.value END, m.step) AS value
        FROM m JOIN ch USING (run_id) GROUP BY ALL)
 SELECT parent_run_id, metric,
        {", ".join(f"max(value) FILTER (WHERE iteration = {k}) AS it{k}" for k in range(20))}
@@ -83,7 +85,7 @@ FROM lv WHERE metric = '{metric}' GROUP BY parent_run_id"""
 
 
 BEST_RUN_SQL = f"""WITH {_LAST},
-mv AS (SELECT * FROM m WHERE value IS NOT NULL AND NOT isnan(value)),
+mv AS (SELECT * FROM m WHERE value IS NOT NULL AND {not_nan('value')}),
 lv AS (SELECT ch.parent_run_id, m.run_id, ch.iteration, ch.model_family, m.metric, arg_max(m.value, m.step) AS value
        FROM mv m JOIN ch USING (run_id) GROUP BY ALL)
 {_best("AUC_weighted", True)}

@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from ..schema import MODEL_INPUTS, READING_VALUES, ROLLED, SCALED
 
-_VALS = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in READING_VALUES)
+
+
+def not_nan(c: str) -> str:
+    """A NaN test that DuckDB cannot fold away from Parquet column statistics."""
+    return f"NOT isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE))"
+
+
+_VALS = ", ".join(f"CASE WHEN {not_nan(c)} THEN {c} END AS {c}" for c in READING_VALUES)
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in READING_VALUES)
 
 # Clean readings: latest arrival per (unit_id, cycle), NaN as NULL.
