@@ -24,19 +24,24 @@ def nan_to_null(df: DataFrame, cols=READING_VALUES) -> DataFrame:
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in cols})
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
+def clean_readings(readings: DataFrame, columns=None) -> DataFrame:
     """One row per (unit_id, cycle): the latest received version, NaN as NULL.
 
     Ties on the latest ``received_at`` between different values resolve to the
     largest row in column order, so the result never depends on input order.
+    ``columns`` narrows the output (keys are always kept), so a job that needs
+    only keys and a few values reads and shuffles only those columns.
     """
-    df = nan_to_null(readings.select(*READINGS_COLUMNS))
-    others = [c for c in READINGS_COLUMNS if c not in ("unit_id", "cycle", "received_at")]
+    cols = READINGS_COLUMNS if columns is None else [
+        c for c in READINGS_COLUMNS if c in set(columns) | {"unit_id", "cycle"}]
+    vals = [c for c in cols if c in READING_VALUES]
+    df = nan_to_null(readings.select(*dict.fromkeys(cols + ["received_at"])), vals)
+    others = [c for c in cols if c not in ("unit_id", "cycle", "received_at")]
     best = F.max(F.struct(F.col("received_at"), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy("unit_id", "cycle").agg(best)
-              .select("unit_id", "cycle", *[F.col(f"_best.{c}").alias(c) for c in others],
-                      F.col("_best.received_at").alias("received_at"))
-              .select(*READINGS_COLUMNS))
+    out = (df.groupBy("unit_id", "cycle").agg(best)
+             .select("unit_id", "cycle", *[F.col(f"_best.{c}").alias(c) for c in others],
+                     F.col("_best.received_at").alias("received_at")))
+    return out.select(*cols)
 
 
 def cleaning_report(readings: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ m AS (SELECT DISTINCT * FROM run_metrics),
 mv AS (SELECT * FROM m WHERE value IS NOT NULL AND {not_nan('value')})"""
 
 EARLY_STOP_EPOCH_SQL = f"""WITH {_VALS},
-v AS (SELECT run_id, step, value FROM mv WHERE metric = 'val_loss'
-      AND run_id IN (SELECT run_id FROM runs WHERE run_type = 'train')),
+v AS (SELECT run_id, step, arg_max(value, logged_at) AS value FROM mv WHERE metric = 'val_loss'
+      AND run_id IN (SELECT run_id FROM runs WHERE run_type = 'train') GROUP BY run_id, step),
 p AS (SELECT *, min(value) OVER (PARTITION BY run_id ORDER BY step
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_min FROM v),
 s AS (SELECT run_id, min(step) FILTER (WHERE prev_min IS NOT NULL AND value >= prev_min) AS stop_epoch
@@ -54,7 +54,8 @@ pr AS (SELECT ch.parent_run_id, ch.run_id,
 BANDIT_PRUNE_SQL = f"WITH {_SWEEP} SELECT parent_run_id, run_id, pruned_step FROM pr"
 
 SWEEP_LEADERBOARD_SQL = f"""WITH {_SWEEP},
-fb AS (SELECT run_id, arg_max(v, step) AS final_best FROM sv GROUP BY run_id),
+fb AS (SELECT mv.run_id, arg_max(mv.value, (mv.step, mv.logged_at)) AS final_best
+       FROM mv JOIN ch USING (run_id) WHERE mv.metric = 'best_val_acc' GROUP BY mv.run_id),
 j AS (SELECT r.parent_run_id, r.run_id, r.params.learning_rate AS learning_rate, r.params.momentum AS momentum,
              r.status, fb.final_best, pr.pruned_step
       FROM runs r LEFT JOIN fb USING (run_id) LEFT JOIN pr USING (run_id) WHERE r.run_type = 'sweep_child')
@@ -68,7 +69,7 @@ ch AS (SELECT run_id, parent_run_id, iteration, params.model_family AS model_fam
 
 RUN_METRICS_PIVOT_SQL = f"""WITH {_LAST},
 lv AS (SELECT ch.parent_run_id, ch.iteration, m.metric,
-              arg_max(CASE WHEN {not_nan('m.value')} THEN m.value END, m.step) AS value
+              arg_max(CASE WHEN {not_nan('m.value')} THEN m.value END, (m.step, m.logged_at)) AS value
        FROM m JOIN ch USING (run_id) GROUP BY ALL)
 SELECT parent_run_id, metric,
        {", ".join(f"max(value) FILTER (WHERE iteration = {k}) AS it{k}" for k in range(20))}
@@ -86,7 +87,8 @@ FROM lv WHERE metric = '{metric}' GROUP BY parent_run_id"""
 
 BEST_RUN_SQL = f"""WITH {_LAST},
 mv AS (SELECT * FROM m WHERE value IS NOT NULL AND {not_nan('value')}),
-lv AS (SELECT ch.parent_run_id, m.run_id, ch.iteration, ch.model_family, m.metric, arg_max(m.value, m.step) AS value
+lv AS (SELECT ch.parent_run_id, m.run_id, ch.iteration, ch.model_family, m.metric,
+              arg_max(m.value, (m.step, m.logged_at)) AS value
        FROM mv m JOIN ch USING (run_id) GROUP BY ALL)
 {_best("AUC_weighted", True)}
 UNION ALL

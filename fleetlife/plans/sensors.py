@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, features, labels, profile, scaling, windows
-from ..schema import (FEATURE_COLUMNS, HORIZON, READINGS_COLUMNS, ROLLED, SCALED,
+from ..schema import (FEATURE_COLUMNS, HORIZON, READING_VALUES, READINGS_COLUMNS, ROLLED, SCALED,
                       SEQUENCE_LENGTH, WARMUP_ROWS)
 from ..session import job_dir
 from ..sources.tables import load
@@ -28,8 +28,15 @@ def truth(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "rul_truth")
 
 
-def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_readings(readings(spark, folder))
+# Columns that identify a reading's engine, cycle, dataset and split.
+KEYS = ["unit_id", "cycle", "dataset", "split"]
+# Keys plus the settings and sensors, enough to fit and apply the scaler.
+VALUES = KEYS + READING_VALUES
+
+
+def clean(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Clean readings of the folder, optionally narrowed to ``columns``."""
+    return cleaning.clean_readings(readings(spark, folder), columns)
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,27 +50,27 @@ def clean_readings_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rul_run_to_failure(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.rul_run_to_failure(clean(spark, folder))
+    return labels.rul_run_to_failure(clean(spark, folder, KEYS))
 
 
 def rul_censored(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.rul_censored(clean(spark, folder), truth(spark, folder))
+    return labels.rul_censored(clean(spark, folder, KEYS), truth(spark, folder))
 
 
 def failure_cycle_per_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.failure_cycle_per_unit(clean(spark, folder), truth(spark, folder))
+    return labels.failure_cycle_per_unit(clean(spark, folder, KEYS), truth(spark, folder))
 
 
 def label_horizon(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
-    return labels.label_horizon(clean(spark, folder), truth(spark, folder), horizon)
+    return labels.label_horizon(clean(spark, folder, KEYS), truth(spark, folder), horizon)
 
 
 def minmax_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return features.fit_scaler(clean(spark, folder))
+    return features.fit_scaler(clean(spark, folder, VALUES))
 
 
 def minmax_apply(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder)
+    c = clean(spark, folder, VALUES)
     scaled = features.scaled_readings(c, features.fit_scaler(c))
     return scaled.select("unit_id", "cycle", "dataset", *SCALED)
 
@@ -73,11 +80,11 @@ def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_last_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.unit_last_cycle(clean(spark, folder))
+    return labels.unit_last_cycle(clean(spark, folder, KEYS))
 
 
 def unit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.unit_row_counts(clean(spark, folder))
+    return profile.unit_row_counts(clean(spark, folder, KEYS))
 
 
 def distinct_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,12 +107,12 @@ def latest_reading_per_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_n_readings(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     cols = READINGS_COLUMNS[:26]
-    return windows.latest_n(clean(spark, folder), n).select(
+    return windows.latest_n(clean(spark, folder, VALUES), n).select(
         *cols, F.col("rank_from_end").cast("int"))
 
 
 def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder)
+    c = clean(spark, folder, VALUES)
     scaled = features.scaled_readings(c, features.fit_scaler(c))
     rolled = features.rolled_readings(scaled)
     return rolled.select("unit_id", "cycle", *[f"MA{s}" for s in ROLLED],
@@ -113,13 +120,13 @@ def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_warmup(spark: SparkSession, folder: str, k: int = WARMUP_ROWS) -> DataFrame:
-    train = clean(spark, folder).filter(F.col("split") == "train").select("unit_id", "cycle")
+    train = clean(spark, folder, KEYS).filter(F.col("split") == "train").select("unit_id", "cycle")
     return windows.trim_warmup(windows.with_position(train), k).select("unit_id", "cycle", "pos")
 
 
 def split_tail_rows(spark: SparkSession, folder: str, share: float = 0.2,
                     k: int = WARMUP_ROWS) -> DataFrame:
-    train = (clean(spark, folder).filter(F.col("split") == "train")
+    train = (clean(spark, folder, KEYS).filter(F.col("split") == "train")
              .select("unit_id", "cycle", "dataset"))
     kept = windows.trim_warmup(windows.with_position(train), k).withColumn(
         "_tpos", F.col("pos") - k)
@@ -134,7 +141,7 @@ def write_training_features(spark: SparkSession, folder: str, out_dir: str | Non
     ``training_features`` (partitioned by dataset) as Parquet.
     """
     out = out_dir or job_dir(spark, "training_features")
-    c = clean(spark, folder)
+    c = clean(spark, folder, VALUES)
     fit = features.fit_scaler(c)
     fit.write.mode("overwrite").parquet(os.path.join(out, "scaler"))
     fit = spark.read.parquet(os.path.join(out, "scaler"))
@@ -158,17 +165,17 @@ def prepare_training_features(spark: SparkSession, folder: str, out_dir: str | N
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training table as a lazy plan (nothing written)."""
-    return features.training_features(clean(spark, folder))
+    return features.training_features(clean(spark, folder, VALUES))
 
 
 def prepare_test_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Latest scaled and rolled state of each censored test unit, with RUL and label."""
-    c = clean(spark, folder)
+    c = clean(spark, folder, VALUES)
     return features.test_latest_state(c, truth(spark, folder), features.fit_scaler(c))
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder).select("unit_id", "cycle", "dataset", "split")
+    c = clean(spark, folder, KEYS)
     lab = labels.with_rul(c, truth(spark, folder)).withColumn(
         "label1", labels.label_from_rul(F.col("RUL")))
     return profile.label_distribution(lab)
@@ -186,7 +193,7 @@ def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, folder: str, approx: bool = False) -> DataFrame:
-    c = clean(spark, folder)
+    c = clean(spark, folder, VALUES)
     train = c.filter(F.col("split") == "train")
     scaled = features.scaled_readings(train, features.fit_scaler(c))
     lab = labels.with_rul(scaled).withColumn("label1", labels.label_from_rul(F.col("RUL")))
