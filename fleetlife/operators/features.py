@@ -44,14 +44,15 @@ def rolled_readings(scaled: DataFrame, width: int = ROLL_WIDTH) -> DataFrame:
 
 def training_features(clean: DataFrame, fit: DataFrame | None = None,
                       horizon: int = HORIZON, warmup: int = WARMUP_ROWS,
-                      share: float = VALIDATION_SHARE, width: int = ROLL_WIDTH) -> DataFrame:
+                      share: float = VALIDATION_SHARE, width: int = ROLL_WIDTH,
+                      stored_fit: bool = False) -> DataFrame:
     """The training feature table (53 columns plus ``is_validation``)."""
     train = clean.filter(F.col("split") == "train")
     if fit is None:
         fit = minmax_fit(train)
     labelled = with_rul(train.select("unit_id", "cycle", "dataset", "split", *SCALED[1:]))
     labelled = labelled.withColumn("label1", label_from_rul(F.col("RUL"), horizon))
-    rolled = rolled_readings(minmax_apply(labelled, fit), width)
+    rolled = rolled_readings(minmax_apply(labelled, fit, literal=stored_fit), width)
     kept = rolled.filter(F.col("pos") > F.lit(warmup)).withColumn("_tpos", F.col("pos") - warmup)
     split = tail_split(kept, "dataset", ("unit_id", "cycle"), share)
     return split.select(*FEATURE_COLUMNS, "is_validation")

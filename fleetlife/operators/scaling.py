@@ -55,15 +55,19 @@ def scaled_value(x: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
 LITERAL_FIT_ROWS = 10_000
 
 
-def minmax_apply(df: DataFrame, fit: DataFrame, features=SCALED) -> DataFrame:
+def minmax_apply(df: DataFrame, fit: DataFrame, features=SCALED, literal: bool = False) -> DataFrame:
     """Scale ``features`` of every row with its own dataset's fitted statistics.
 
-    The fit has one row per dataset and feature.  When it is small (the
-    usual case: a handful of datasets) it is read once and applied as
-    literal ``CASE dataset`` expressions, so scaling is a projection inside
-    the scan's code-generated stage with no join.  A larger fit is joined.
+    The fit has one row per dataset and feature.  By default it is joined
+    (adaptive execution broadcasts it), so a fit computed in the same plan
+    shares its scan and shuffle with the data.  With ``literal`` (for a fit
+    already stored, e.g. read back from the scaler table) a small fit is read
+    once and applied as ``CASE dataset`` literals: a projection inside the
+    scan's code-generated stage with no join.
     """
     d = _with_cycle_norm(df)
+    if not literal:
+        return _minmax_apply_join(d, fit, features)
     rows = fit.limit(LITERAL_FIT_ROWS + 1).collect()
     if len(rows) > LITERAL_FIT_ROWS:
         return _minmax_apply_join(d, fit, features)

@@ -147,7 +147,7 @@ def write_training_features(spark: SparkSession, folder: str, out_dir: str | Non
     fit = spark.read.parquet(os.path.join(out, "scaler"))
     scaling.constant_columns(fit).write.mode("overwrite").parquet(
         os.path.join(out, "constant_columns"))
-    feats = features.training_features(c, fit)
+    feats = features.training_features(c, fit, stored_fit=True)
     feats.write.mode("overwrite").partitionBy("dataset").parquet(
         os.path.join(out, "training_features"))
     return out
