@@ -153,6 +153,8 @@ def _hold_last(n: int):
                 cur = by_cycle.get(rec[0])
                 if cur is None or rec[1] > cur[1]:
                     by_cycle[rec[0]] = rec
+            # trim after every chunk so a busy engine never holds more than n + one chunk
+            by_cycle = {r[0]: r for r in sorted(by_cycle.values(), key=lambda r: r[0], reverse=True)[:n]}
         keep = sorted(by_cycle.values(), key=lambda r: r[0], reverse=True)[:n]
         state.update((json.dumps(keep),))
         out = pd.DataFrame([[key[0], *r] for r in keep], columns=cols)
