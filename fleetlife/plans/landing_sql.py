@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the text landing jobs of :mod:`.landing`."""
+"""DuckDB statements for the text landing jobs of :mod:`.landing`."""
 
 from __future__ import annotations
 

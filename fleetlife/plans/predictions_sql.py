@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the prediction-log jobs of :mod:`.predictions`."""
+"""DuckDB statements for the prediction-log jobs of :mod:`.predictions`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the run-log jobs of :mod:`.runs`."""
+"""DuckDB statements for the run-log jobs of :mod:`.runs`."""
 
 from __future__ import annotations
 

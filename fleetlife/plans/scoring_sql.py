@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the scoring jobs of :mod:`.scoring`, with the example model."""
+"""DuckDB statements for the scoring jobs of :mod:`.scoring`, with the example model."""
 
 from __future__ import annotations
 

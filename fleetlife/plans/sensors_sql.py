@@ -1,4 +1,4 @@
-"""Reference SQL for the reading jobs, written for DuckDB over the landed tables.
+"""DuckDB statements for the reading jobs, over views named like the landed tables.
 
 Each constant states, in plain SQL over views named like the tables
 (``readings``, ``rul_truth``), what the Spark job of the same name returns.

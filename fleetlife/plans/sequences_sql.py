@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the window jobs of :mod:`.sequences`."""
+"""DuckDB statements for the window jobs of :mod:`.sequences`."""
 
 from __future__ import annotations
 
