@@ -54,7 +54,9 @@ MATRIX_BYTES = 256
 #: Cells of one matrix: it and its pair ranks stay in the processor's cache.
 MATRIX_CELLS = 100_000
 #: Encoded pieces that a Python worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
+#: Ids whose bytes are looked up together.
+DECODED_IDS = 100_000
 
 
 class PairTable:
@@ -230,9 +232,12 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens one after another, and where each token ends."""
         counts = self.token_bytes[ids]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if ends.size else 0
-        return self.token_flat[np.repeat(self.token_starts[ids] - ends + counts, counts) + np.arange(total)], ends
+        starts, parts = self.token_starts[ids], [np.empty(0, np.uint8)]
+        for k in range(0, ids.size, DECODED_IDS):
+            some = counts[k : k + DECODED_IDS]
+            ends = np.cumsum(some)
+            parts.append(self.token_flat[np.repeat(starts[k : k + DECODED_IDS] - ends + some, some) + np.arange(ends[-1])])
+        return np.concatenate(parts), np.cumsum(counts)
 
 
 @lru_cache(maxsize=2)
