@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -22,7 +22,7 @@ from fleetlife.llm.texts import chunks, word_ranges
 
 UNKNOWN = "und"
 SLOTS = 1 << 16
-#: Documents of each language that the model is fitted on: those with the smallest hash of their key.
+#: Documents of each language that the model is fitted on, as the hash of their key draws them; of a rarer language, all.
 DOCUMENTS_PER_LANGUAGE = 1500
 ROUNDS = 8
 #: Log-likelihood, in units of the logarithm of the number of words, that one more language must gain.
@@ -53,18 +53,17 @@ class Model:
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
         per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
-    """Learn trigram frequencies from up to ``per_language`` labelled documents of each language.
+    """Learn trigram frequencies from about ``per_language`` labelled documents of each language.
 
     Spark counts; the driver gets one number for each language and trigram slot.
     Rows without key, text or language are not used.
     """
     labelled = docs.where(F.col(key).isNotNull() & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (labelled.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).select("_key").distinct())
-    # The chosen keys number at most per_language for each language.
-    texts = (labelled.select(F.col(key).alias("_key"), F.col(lang).alias("lang"), letters(F.col(text)).alias("text"))
-             .join(F.broadcast(chosen), "_key", "left_semi").select("lang", "text"))
+    sizes = labelled.groupBy(F.col(lang).alias("_lang")).agg(F.count("*").alias("_n"))
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("_n") < F.lit(per_language << 30)
+    # One row for each language.
+    texts = (labelled.join(F.broadcast(sizes), labelled[lang] == sizes["_lang"]).where(draw)
+             .select(F.col("_lang").alias("lang"), letters(F.col(text)).alias("text")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import bpe, decontaminate, exact_dedup, language_id, simhash
+from fleetlife.llm import bpe, decontaminate, exact_dedup, language_id, licenses, personal_data, simhash, warc
+from fleetlife.session import job_dir
 from fleetlife.sources.tables import load
 
 
@@ -47,3 +48,34 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of ``documents`` whose SimHash fingerprints chain together within four bits."""
     found = simhash.near_duplicates(load(spark, folder, "documents"), width=4, distance=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def _listed(kind: str, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
+
+
+def _of_kind(kind: str):
+    return lambda s: s["kind"] == kind
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all ``documents``: counts, where it is, and the words that give it away."""
+    found = personal_data.personal_data(load(spark, folder, "documents"))
+    base = F.concat(*[_listed(k, F.col(k)) for k in personal_data.PATTERNS])
+    words = F.concat(*[_listed(k, F.filter("words", _of_kind(k))) for k in ("hint", "leak")])
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.PATTERNS],
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(F.concat(base, words), ",").alias("spans"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all ``documents``."""
+    return licenses.license_notices(load(spark, folder, "documents"), licenses.license_templates(spark))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all ``pages`` to WARC archives, and return what the archives then say about each page."""
+    path = job_dir(spark, "archives")
+    warc.write_archives(load(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).try_cast("long")
+    return warc.read_archives(spark, path, payloads=False).where("problem is null").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

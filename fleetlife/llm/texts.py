@@ -1,14 +1,16 @@
-"""Walking through the texts of an Arrow column with bounded memory."""
+"""Helpers for columns of texts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Characters or bytes that are worked on together.
-CHUNK = 1_000_000
+CHUNK = 300_000
 
 
 def chunks(texts: pa.Array, empty: str | bytes = "", size: int = CHUNK) -> Iterator[list]:
@@ -37,3 +39,8 @@ def word_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     last = np.flatnonzero(data[ends] == 10)
     first = np.concatenate([[0], last[:-1] + 1])
     return data, starts, ends, first, last - first + 1
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for the row, also where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), 0)
