@@ -51,50 +51,10 @@ def scaled_value(x: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
     return F.when(hi == lo, x - lo).otherwise((x - lo) / (hi - lo))
 
 
-# Fits with at most this many (dataset, feature) rows are applied as literals.
-LITERAL_FIT_ROWS = 10_000
-
-
-def minmax_apply(df: DataFrame, fit: DataFrame, features=SCALED, literal: bool = False) -> DataFrame:
-    """Scale ``features`` of every row with its own dataset's fitted statistics.
-
-    The fit has one row per dataset and feature.  By default it is joined
-    (adaptive execution broadcasts it), so a fit computed in the same plan
-    shares its scan and shuffle with the data.  With ``literal`` (for a fit
-    already stored, e.g. read back from the scaler table) a small fit is read
-    once and applied as ``CASE dataset`` literals: a projection inside the
-    scan's code-generated stage with no join.
-    """
-    d = _with_cycle_norm(df)
-    if not literal:
-        return _minmax_apply_join(d, fit, features)
-    rows = fit.limit(LITERAL_FIT_ROWS + 1).collect()
-    if len(rows) > LITERAL_FIT_ROWS:
-        return _minmax_apply_join(d, fit, features)
-    stats = {}
-    for r in rows:
-        stats.setdefault(r["dataset"], {})[r["feature"]] = (r["min"], r["max"])
-    scaled = {}
-    for c in features:
-        x = F.col(c).cast("double")
-        e = None
-        for ds in sorted(stats):
-            lo, hi = stats[ds].get(c, (None, None))
-            if lo is None or hi is None:
-                v = F.lit(None).cast("double")
-            elif lo == hi:
-                v = x - F.lit(lo)
-            else:
-                v = (x - F.lit(lo)) / F.lit(hi - lo)
-            cond = F.col("dataset") == F.lit(ds)
-            e = F.when(cond, v) if e is None else e.when(cond, v)
-        scaled[c] = e if e is not None else F.lit(None).cast("double")
-    return d.withColumns(scaled)
-
-
-def _minmax_apply_join(d: DataFrame, fit: DataFrame, features) -> DataFrame:
+def minmax_apply(df: DataFrame, fit: DataFrame, features=SCALED) -> DataFrame:
+    """Scale ``features`` of every row with its own dataset's fitted statistics, joined by dataset."""
     wide = scaler_wide(fit, features)
-    j = join_small(d, wide, "dataset", "left")
+    j = join_small(_with_cycle_norm(df), wide, "dataset", "left")
     scaled = {c: scaled_value(F.col(c).cast("double"), F.col(f"min_{c}"), F.col(f"max_{c}"))
               for c in features}
     drop = [f"min_{c}" for c in features] + [f"max_{c}" for c in features]

@@ -78,39 +78,27 @@ def frame(keys, width: int) -> Window:
                   .rowsBetween(-(width - 1), 0))
 
 
-LAG_WIDTH_MAX = 8
-
-
 def rolling_stats(df: DataFrame, cols, width: int = 5, keys=("unit_id",),
                   pos_block: int = POS_BLOCK) -> DataFrame:
     """``MA<c>`` and ``STD<c>``: mean and sample deviation over ``width`` rows.
 
     Both are NULL unless all ``width`` values of the frame are present, so a
     unit's first ``width - 1`` rows and any frame touching a NULL give NULL.
-    For short frames the values are taken with ``lag`` (cheap offset reads
-    in one window pass) and combined with an exact two-pass mean and
-    deviation; NULL propagates through the arithmetic.  Longer frames use
-    frame aggregates.
+    The values are taken with ``lag`` (offset reads in one window pass) and
+    combined with an exact two-pass mean and deviation; NULL propagates
+    through the arithmetic.
     """
-    if width <= LAG_WIDTH_MAX:
-        order = Window.partitionBy(*list(keys), "_pb").orderBy("pos")
-        lags = {f"_l{k}_{c}": F.lag(c, k).over(order) for c in cols for k in range(1, width)}
-        out = trailing(df, keys, width, lags, pos_block)
-        exprs = {}
-        for c in cols:
-            xs = [F.col(c)] + [F.col(f"_l{k}_{c}") for k in range(1, width)]
-            mean = sum(xs[1:], xs[0]) / F.lit(float(width))
-            dev = sum([(x - mean) * (x - mean) for x in xs[1:]], (xs[0] - mean) * (xs[0] - mean))
-            exprs[f"MA{c}"] = mean
-            exprs[f"STD{c}"] = F.sqrt(dev / F.lit(float(width - 1)))
-        return out.withColumns(exprs).drop(*lags)
-    w = frame(keys, width)
+    order = Window.partitionBy(*list(keys), "_pb").orderBy("pos")
+    lags = {f"_l{k}_{c}": F.lag(c, k).over(order) for c in cols for k in range(1, width)}
+    out = trailing(df, keys, width, lags, pos_block)
     exprs = {}
     for c in cols:
-        full = F.count(F.col(c)).over(w) == F.lit(width)
-        exprs[f"MA{c}"] = F.when(full, F.avg(F.col(c)).over(w))
-        exprs[f"STD{c}"] = F.when(full, F.stddev_samp(F.col(c)).over(w))
-    return trailing(df, keys, width, exprs, pos_block)
+        xs = [F.col(c)] + [F.col(f"_l{k}_{c}") for k in range(1, width)]
+        mean = sum(xs[1:], xs[0]) / F.lit(float(width))
+        dev = sum([(x - mean) * (x - mean) for x in xs[1:]], (xs[0] - mean) * (xs[0] - mean))
+        exprs[f"MA{c}"] = mean
+        exprs[f"STD{c}"] = F.sqrt(dev / F.lit(float(width - 1)))
+    return out.withColumns(exprs).drop(*lags)
 
 
 def latest_n(df: DataFrame, n: int, keys=("unit_id",), order: str = "cycle",

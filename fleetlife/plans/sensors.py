@@ -17,7 +17,7 @@ from ..operators import cleaning, features, labels, profile, scaling, windows
 from ..schema import (FEATURE_COLUMNS, HORIZON, READING_VALUES, READINGS_COLUMNS, ROLLED, SCALED,
                       SEQUENCE_LENGTH, WARMUP_ROWS)
 from ..session import job_dir
-from ..sources.tables import load
+from ..sources.tables import load, read_with_names
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +147,14 @@ def write_training_features(spark: SparkSession, folder: str, out_dir: str | Non
     fit = spark.read.parquet(os.path.join(out, "scaler"))
     scaling.constant_columns(fit).write.mode("overwrite").parquet(
         os.path.join(out, "constant_columns"))
-    feats = features.training_features(c, fit, stored_fit=True)
+    feats = features.training_features(c, fit)
     feats.write.mode("overwrite").partitionBy("dataset").parquet(
         os.path.join(out, "training_features"))
     return out
 
 
 def read_training_features(spark: SparkSession, out: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out, "training_features"))
+    df = read_with_names(spark, os.path.join(out, "training_features"), "dataset")
     return df.select(*FEATURE_COLUMNS, "is_validation")
 
 

@@ -3,7 +3,7 @@
 Jobs that write intermediate tables, models or streaming checkpoints put them
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  The
 folder is read from the session; a private one is created only when the
-session has none, which is the case for local runs and tests.
+session has none and runs in one process; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="fleetlife-ckpt-")
     sc.setCheckpointDir(root)
     # The context reports the folder with a random child; keep the one we made.

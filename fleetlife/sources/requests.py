@@ -44,7 +44,9 @@ def decode_split_json(requests: DataFrame, body: str = "body", keys=("request_id
     d = d.withColumn("_ok", ok).withColumn(
         "_rows", F.when(F.col("_ok"), F.col("_j.data"))
                   .otherwise(F.array(F.lit(None).cast(T.ArrayType(T.StringType())))))
-    e = d.select(*keys, "_ok", "_j", F.posexplode("_rows").alias("pos", "_row"))
+    # When every request needs an answer, one without data rows keeps a row of NULLs.
+    rows = F.posexplode_outer("_rows") if check_columns else F.posexplode("_rows")
+    e = d.select(*keys, "_ok", "_j", rows.alias("pos", "_row"))
     cols = F.col("_j.columns")
     out = {"idx": F.when(F.col("_ok"), F.try_element_at(F.col("_j.index"), (F.col("pos") + 1).cast("int"))
                          .try_cast("long")),

@@ -40,6 +40,11 @@ def _blank(line: F.Column) -> F.Column:
     return F.regexp_replace(line, r"[ \r]", "") == F.lit("")
 
 
+def _integer(token: F.Column) -> F.Column:
+    """The token as a 64-bit integer; NULL if it isn't one or is too large."""
+    return F.when(token.rlike(INTEGER), token.try_cast("long"))
+
+
 def folder_of(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
@@ -54,7 +59,7 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     d = lines.filter(F.col("path").rlike(READING_FILE)).withColumn("_tok", tok)
     vals = F.slice(F.col("_tok"), 3, N_TOKENS - 2)
     is_num = F.forall(vals, lambda t: t.rlike(NUMBER) | (F.lower(t) == F.lit("nan")))
-    ints = F.col("_tok")[0].rlike(INTEGER) & F.col("_tok")[1].rlike(INTEGER)
+    ints = _integer(F.col("_tok")[0]).isNotNull() & _integer(F.col("_tok")[1]).isNotNull()
     reason = (F.when(_blank(F.col("line")), F.lit("blank"))
                .when(F.size("_tok") != N_TOKENS, F.lit("token_count"))
                .when(~ints, F.lit("not_integer"))
@@ -64,8 +69,8 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
         "folder": folder_of(F.col("path")),
         "split": F.regexp_extract("path", READING_FILE, 2),
         "dataset": F.regexp_extract("path", READING_FILE, 3),
-        "file_unit": F.when(F.col("_ok"), F.col("_tok")[0].cast("long")),
-        "cycle": F.when(F.col("_ok"), F.col("_tok")[1].cast("long")),
+        "file_unit": F.when(F.col("_ok"), _integer(F.col("_tok")[0])),
+        "cycle": F.when(F.col("_ok"), _integer(F.col("_tok")[1])),
     }
     for i, c in enumerate(READING_VALUES):
         t = F.col("_tok")[i + 2]
@@ -94,13 +99,13 @@ def parse_truth_lines(lines: DataFrame) -> DataFrame:
     d = d.withColumn("_blank", _blank(F.col("line")))
     w = Window.partitionBy("path", "_blank").orderBy("line_no")
     d = d.withColumn("file_unit", F.when(~F.col("_blank"), F.row_number().over(w).cast("long")))
-    ok = F.col("_c").rlike(INTEGER)
+    ok = _integer(F.col("_c")).isNotNull()
     reason = F.when(F.col("_blank"), F.lit("blank")).when(~ok, F.lit("not_integer"))
     return d.withColumns({
         "reason": reason, "_ok": reason.isNull(),
         "folder": folder_of(F.col("path")),
         "dataset": F.regexp_extract("path", TRUTH_FILE, 2),
-        "more": F.when(reason.isNull(), F.col("_c").cast("long")),
+        "more": F.when(reason.isNull(), _integer(F.col("_c"))),
     }).drop("_c")
 
 

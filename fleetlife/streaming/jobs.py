@@ -25,6 +25,7 @@ from ..plans.scoring import score_request_rows
 from ..schema import READING_VALUES, READINGS_COLUMNS, READINGS_SCHEMA, ROLL_WIDTH
 from ..sources import requests as rq
 from ..sources import text
+from ..sources.tables import read_with_names
 
 REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
                                T.StructField("sent_at", T.TimestampType()),
@@ -57,6 +58,11 @@ def _run(query, available_now: bool = True):
     return q
 
 
+def _pace(max_files: int | None) -> dict:
+    """Source options that limit the files of a batch; without a limit a batch takes all that is there."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
 # Landing sensor text files ---------------------------------------------------------------------
 
 
@@ -70,15 +76,15 @@ def file_lines(stream: DataFrame, root: str) -> DataFrame:
 
 
 def ingest_sensor_files(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        max_files: int = 2) -> None:
+                        max_files: int | None = None) -> None:
     """Land every new reading or truth file of ``landing`` (processed once, whole) into ``out``.
 
     Writes ``readings`` (partitioned by batch, dataset and split),
     ``quarantine`` and ``file_report``.  Runs until the folder is drained.
     """
-    src = (spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", max_files)
+    src = (spark.readStream.format("text").option("wholetext", True).options(**_pace(max_files))
            .option("recursiveFileLookup", True).load(landing).select("value", "_metadata"))
-    lines = file_lines(src, os.path.abspath(landing))
+    lines = file_lines(src, landing if "://" in landing else os.path.abspath(landing))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -94,14 +100,14 @@ def ingest_sensor_files(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def landed_readings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "readings")).select(*text.TEXT_COLUMNS)
+    return read_with_names(spark, os.path.join(out, "readings"), "dataset", "split").select(*text.TEXT_COLUMNS)
 
 
 # Scoring requests ------------------------------------------------------------------------------
 
 
 def score_request_stream(spark: SparkSession, source: str, fit: DataFrame, weights, intercept: float,
-                         out: str, checkpoint: str, max_files: int = 1) -> None:
+                         out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Answer every new request of ``source`` once; answers are keyed by request_id under ``out``.
 
     Within a batch, repeats and retries of a request collapse to its first
@@ -110,7 +116,7 @@ def score_request_stream(spark: SparkSession, source: str, fit: DataFrame, weigh
     batches and restarts.
     """
     fit = fit.persist()
-    src = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+    src = spark.readStream.schema(REQUEST_SCHEMA).options(**_pace(max_files)).parquet(source)
     answers = os.path.join(out, "answers")
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -164,7 +170,7 @@ def _hold_last(n: int):
 
 
 def score_reading_stream(spark: SparkSession, source: str, fit: DataFrame, weights, intercept: float,
-                         out: str, checkpoint: str, max_files: int = 1, n: int = ROLL_WIDTH) -> None:
+                         out: str, checkpoint: str, max_files: int | None = None, n: int = ROLL_WIDTH) -> None:
     """Keep each engine's ``n`` highest cycles seen so far and rescore engines touched by a batch.
 
     The state per engine is at most ``n`` readings (a later arrival for a held
@@ -172,7 +178,7 @@ def score_reading_stream(spark: SparkSession, source: str, fit: DataFrame, weigh
     engines are scored with the batch scorer and upserted by unit_id.
     """
     fit = fit.persist()
-    src = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+    src = spark.readStream.schema(READINGS_SCHEMA).options(**_pace(max_files)).parquet(source)
     held = (nan_to_null(src.select(*READINGS_COLUMNS)).groupBy("unit_id").applyInPandasWithState(
         _hold_last(n), HELD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
     scores = os.path.join(out, "scores")
@@ -192,7 +198,7 @@ def reading_scores(spark: SparkSession, out: str) -> DataFrame:
 
 
 def prune_run_stream(spark: SparkSession, source: str, runs: DataFrame, out: str, checkpoint: str,
-                     max_files: int = 1, slack: float = R.SLACK_FACTOR, delay: int = R.DELAY_STEPS) -> None:
+                     max_files: int | None = None, slack: float = R.SLACK_FACTOR, delay: int = R.DELAY_STEPS) -> None:
     """Append arriving metric logs and re-decide pruning for the sweeps they touch.
 
     Logs may arrive late and out of order; each batch re-evaluates the slack
@@ -200,7 +206,7 @@ def prune_run_stream(spark: SparkSession, source: str, runs: DataFrame, out: str
     decisions.  The latest decision per run is the current one.
     """
     children = runs.filter(F.col("run_type") == "sweep_child").select("run_id", "parent_run_id").persist()
-    src = spark.readStream.schema(METRIC_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+    src = spark.readStream.schema(METRIC_SCHEMA).options(**_pace(max_files)).parquet(source)
     log = os.path.join(out, "log")
     decisions = os.path.join(out, "decisions")
 
