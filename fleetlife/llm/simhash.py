@@ -75,7 +75,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint
 
 
 def bit_statistics(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of fingerprints, and for each two bits how many have both set (64 x 64, summed by Spark)."""
+    """The number of fingerprints, at least one, and for each two bits how many have both set (64 x 64, summed by Spark)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((BITS, BITS))
@@ -89,14 +89,14 @@ def bit_statistics(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
     both = np.zeros((BITS, BITS))
     for i, j, n in rows:
         both[i, j] = both[j, i] = n
-    return fingerprints.count(), both
+    return max(fingerprints.count(), 1), both
 
 
 def bit_groups(n: int, both: np.ndarray, groups: int) -> list[list[int]]:
     """Deal the bits out to groups of nearly equal size, each bit to the open group that it varies with most."""
-    share = np.diag(both) / max(n, 1)
+    share = np.diag(both) / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    related = np.abs(both / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    related = np.abs(both / n - np.outer(share, share)) / np.outer(spread, spread)
     left, out = set(range(BITS)), []
     for g in range(groups):
         size = len(left) // (groups - g)
@@ -111,7 +111,7 @@ def bit_groups(n: int, both: np.ndarray, groups: int) -> list[list[int]]:
 
 def expected_costs(n: int, both: np.ndarray, group: list[int], most: int) -> list[float]:
     """Expected cost of letting a group differ in up to 0, 1, ... ``most`` bits, from how often single bits differ."""
-    share = np.diag(both)[group] / max(n, 1)
+    share = np.diag(both)[group] / n
     differ = 2 * share * (1 - share)
     exactly = np.zeros(most + 1)
     exactly[0] = 1
