@@ -1,11 +1,12 @@
 """Softmax heads on embedding tables, trained by mini-batch SGD with momentum.
 
-Each epoch is one Spark job: every task runs mini-batch SGD with momentum
-over its own rows (in a seeded order, batches of ``batch_size``) starting
-from the current weights, and the driver averages the returned weights by
-row count (parameter averaging).  With one partition this is exactly
-sequential mini-batch SGD.  Only the weights (classes x features) travel to
-the driver.  Validation accuracy is a DataFrame aggregate of the linear head.
+Rows are dealt out to a fixed number of shards by their content.  Each epoch is
+one Spark job: every task runs SGD over its shard, in an order drawn anew for
+the epoch, starting from the current weights, and the driver averages the
+returned weights by row count (parameter averaging).  Shards and order depend on
+the rows and settings alone, so every cluster fits the same head.  A task holds
+one Arrow batch at a time, and only the weights (classes x features) travel to
+the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 
 from .images import argmax, linear_head_logits, softmax
 
+#: Parallel streams of SGD. Like the batch size this is a setting of the model, not of the cluster.
+SHARDS = 4
+
 
 @dataclass
 class Head:
@@ -28,36 +32,47 @@ class Head:
     history: list = field(default_factory=list)   # (epoch, train_loss, val_acc)
 
 
-def _sgd_task(weights, bias, lr, momentum, batch_size, n_classes, epoch, seed):
+def dealt_out(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``x`` and ``y`` of ``rows`` in ``shards`` partitions, kept for the epochs that follow."""
+    data = rows.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("long").alias("y"))
+    return data.withColumn("_row", F.xxhash64("x", "y")).repartition(shards, "_row").persist()
+
+
+def _mini_batches(batches, size: int):
+    """Feature matrices and labels of ``size`` rows; the last one may be shorter."""
+    x, y = None, None
+    for pdf in batches:
+        if len(pdf):
+            new_x, new_y = np.vstack(pdf["x"]), pdf["y"].to_numpy()
+            x, y = (new_x, new_y) if x is None else (np.vstack([x, new_x]), np.concatenate([y, new_y]))
+            full = len(y) - len(y) % size
+            for i in range(0, full, size):
+                yield x[i:i + size], y[i:i + size]
+            x, y = x[full:], y[full:]
+    if y is not None and len(y):
+        yield x, y
+
+
+def _sgd_task(weights, bias, lr, momentum, batch_size):
     def run(batches):
         w, b = weights.copy(), bias.copy()
         vw, vb = np.zeros_like(w), np.zeros_like(b)
-        xs, ys = [], []
-        for pdf in batches:
-            xs.extend(pdf["x"]), ys.extend(pdf["y"])
-        if not xs:
-            return
-        x = np.asarray(xs, dtype=np.float64)
-        y = np.asarray(ys, dtype=np.int64)
-        rng = np.random.default_rng([seed, epoch, len(y)])
-        order = rng.permutation(len(y))
-        loss = 0.0
-        for i in range(0, len(order), batch_size):
-            idx = order[i:i + batch_size]
-            z = x[idx] @ w + b
+        loss, seen = 0.0, 0
+        for x, y in _mini_batches(batches, batch_size):
+            at = np.arange(len(y))
+            z = x @ w + b
             z -= z.max(axis=1, keepdims=True)
             p = np.exp(z)
             p /= p.sum(axis=1, keepdims=True)
-            loss += float(-np.log(np.maximum(p[np.arange(len(idx)), y[idx]], 1e-15)).sum())
-            p[np.arange(len(idx)), y[idx]] -= 1.0
-            gw = x[idx].T @ p / len(idx)
-            gb = p.mean(axis=0)
-            vw = momentum * vw + gw
-            vb = momentum * vb + gb
+            loss += float(-np.log(np.maximum(p[at, y], 1e-15)).sum())
+            p[at, y] -= 1.0
+            vw = momentum * vw + x.T @ p / len(y)
+            vb = momentum * vb + p.mean(axis=0)
             w -= lr * vw
             b -= lr * vb
-        yield pd.DataFrame({"w": [w.reshape(-1).tolist()], "b": [b.tolist()], "n": [len(y)],
-                            "loss": [loss]})
+            seen += len(y)
+        if seen:
+            yield pd.DataFrame({"w": [w.reshape(-1).tolist()], "b": [b.tolist()], "n": [seen], "loss": [loss]})
     return run
 
 
@@ -75,23 +90,30 @@ def head_accuracy(rows: DataFrame, head: Head, x: str = "x", y: str = "y") -> fl
 def train_head(train: DataFrame, val: DataFrame | None, n_features: int, n_classes: int,
                epochs: int, lr: float, momentum: float, batch_size: int = 4, seed: int = 42,
                on_epoch=None) -> Head:
-    """Fit a softmax head on rows ``x array<double>, y int``.
+    """Fit a softmax head on rows from :func:`dealt_out`; the weights of the epoch with the best validation accuracy stay.
 
-    ``on_epoch(epoch, head)`` is called after each epoch and may return True
-    to stop early (used by sweeps that prune laggards).
+    Of equally good epochs the first counts; without ``val`` it is the last
+    epoch.  ``on_epoch(epoch, head)`` is called after each epoch and may return
+    True to stop early (used by sweeps that prune laggards).
     """
     head = Head(np.zeros((n_features, n_classes)), np.zeros(n_classes))
-    data = train.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("long").alias("y"))
+    best = None
     for epoch in range(epochs):
-        fn = _sgd_task(head.weights, head.bias, lr, momentum, batch_size, n_classes, epoch, seed)
-        parts = data.mapInPandas(fn, TASK_OUT).collect()
+        ordered = train.sortWithinPartitions(F.xxhash64("_row", F.lit(seed), F.lit(epoch)), "_row").select("x", "y")
+        parts = ordered.mapInPandas(_sgd_task(head.weights, head.bias, lr, momentum, batch_size), TASK_OUT).collect()
+        if not parts:
+            raise ValueError("no rows to train on")
         n = sum(p.n for p in parts)
         head.weights = sum(np.array(p.w).reshape(n_features, n_classes) * p.n for p in parts) / n
         head.bias = sum(np.array(p.b) * p.n for p in parts) / n
         acc = head_accuracy(val, head) if val is not None else None
         head.history.append((epoch, sum(p.loss for p in parts) / n, acc))
+        if acc is None or best is None or acc > best[0]:
+            best = (acc, head.weights, head.bias)
         if on_epoch is not None and on_epoch(epoch, head):
             break
+    if best is not None:
+        _, head.weights, head.bias = best
     return head
 
 

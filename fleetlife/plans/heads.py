@@ -41,6 +41,13 @@ def labelled_embeddings(spark: SparkSession, folder: str, backbone: str = BACKBO
                                        F.col("embedding").cast("array<double>").alias("x"))
 
 
+def stored_embeddings(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The labelled embeddings written once, so that no epoch decodes an image again."""
+    rows, path = labelled_embeddings(spark, folder), os.path.join(out, "embeddings")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _predict(rows: DataFrame, head: hd.Head) -> DataFrame:
     probs = im.softmax(im.linear_head_logits(F.col("x"), head.weights.tolist(), head.bias.tolist()))
     p = rows.withColumn("_p", probs).withColumn("predicted", im.argmax(F.col("_p")))
@@ -52,10 +59,11 @@ def train_transfer_head(spark: SparkSession, folder: str, epochs: int = 25, lear
                         momentum: float = 0.9, out_dir: str | None = None) -> DataFrame:
     """Fit a softmax head on training embeddings (SGD with momentum), save it, predict the val images."""
     out = out_dir or job_dir(spark, "transfer_head")
-    rows = labelled_embeddings(spark, folder)
-    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val")
-    n_classes = images.class_index(spark, folder).count()
+    rows = stored_embeddings(spark, folder, out)
+    train, val = hd.dealt_out(rows.filter(F.col("split") == "train")), rows.filter(F.col("split") == "val")
+    n_classes = rows.agg(F.max("y")).first()[0] + 1
     head = hd.train_head(train, val, 64, n_classes, epochs, learning_rate, momentum)
+    train.unpersist()
     hd.save_head(spark, head, os.path.join(out, "head"))
     return _predict(val, hd.load_head(spark, os.path.join(out, "head")))
 
@@ -67,7 +75,7 @@ def sample_settings(n: int, seed: int):
 
 
 def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurrent: int = 4,
-                     epochs: int = 10, seed: int = 42, slack: float = SLACK_FACTOR,
+                     epochs: int = 30, seed: int = 42, slack: float = SLACK_FACTOR,
                      delay: int = DELAY_STEPS, out_dir: str | None = None) -> DataFrame:
     """Random search over learning rate and momentum, ``concurrent`` trials at a time.
 
@@ -78,9 +86,9 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
     written under ``out_dir``; the result has one row per trial.
     """
     out = out_dir or job_dir(spark, "head_sweep")
-    rows = labelled_embeddings(spark, folder).cache()
-    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val")
-    n_classes = images.class_index(spark, folder).count()
+    rows = stored_embeddings(spark, folder, out)
+    train, val = hd.dealt_out(rows.filter(F.col("split") == "train")), rows.filter(F.col("split") == "val").persist()
+    n_classes = rows.agg(F.max("y")).first()[0] + 1
     settings = sample_settings(trials, seed)
     lock = threading.Lock()
     logs: dict[int, dict[int, float]] = {i: {} for i in range(trials)}
@@ -113,7 +121,8 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
 
     with ThreadPoolExecutor(max_workers=concurrent) as pool:
         list(pool.map(run, range(trials)))
-    rows.unpersist()
+    train.unpersist()
+    val.unpersist()
     recs = []
     for i, (lr, mom) in enumerate(settings):
         status, pruned, ran = state[i]

@@ -21,6 +21,11 @@ def _lit(v: float) -> str:
     return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
 
 
+def _text(v: str) -> str:
+    """A string literal, whatever quotes or backslashes ``v`` holds."""
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def scaler_statement(rows, features=SCALED) -> str:
     """A ``SQLTransformer`` statement scaling ``features`` of ``__THIS__`` by dataset."""
     by = {}
@@ -33,11 +38,11 @@ def scaler_statement(rows, features=SCALED) -> str:
         for ds, fit in sorted(by.items()):
             lo, hi = fit.get(c, (None, None))
             if lo is None or hi is None:
-                arms.append(f"WHEN dataset = '{ds}' THEN CAST(NULL AS DOUBLE)")
+                arms.append(f"WHEN dataset = {_text(ds)} THEN CAST(NULL AS DOUBLE)")
             elif lo == hi:
-                arms.append(f"WHEN dataset = '{ds}' THEN {src} - {_lit(lo)}")
+                arms.append(f"WHEN dataset = {_text(ds)} THEN {src} - {_lit(lo)}")
             else:
-                arms.append(f"WHEN dataset = '{ds}' THEN ({src} - {_lit(lo)}) / {_lit(hi - lo)}")
+                arms.append(f"WHEN dataset = {_text(ds)} THEN ({src} - {_lit(lo)}) / {_lit(hi - lo)}")
         exprs.append(f"CASE {' '.join(arms)} END AS {c}")
     keep = f"* EXCEPT ({', '.join(c for c in features if c != 'cycle_norm')})"
     return f"SELECT {keep}, {', '.join(exprs)} FROM __THIS__"

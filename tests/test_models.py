@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlife.operators import models as md
-from fleetlife.plans import heads, models, sensors
+from fleetlife.plans import heads, models, scoring, sensors
 
 
 @pytest.fixture(scope="module")
@@ -49,16 +49,29 @@ def test_classifiers_reload_and_counts(spark, sf_small, out):
     for s in ("train", "validation", "test"):
         a, b = by[("gbt", s)], by[("logistic_l1", s)]
         assert a.tp + a.fp + a.fn + a.tn == b.tp + b.fp + b.fn + b.tn
-    feats = sensors.prepare_training_features(spark, sf_small, os.path.join(d, "prepared"))
-    rows = md.model_rows(feats.filter(F.col("dataset") == "set01"))
-    m = PipelineModel.load(os.path.join(d, "logistic_l1"))
-    m2 = PipelineModel.load(os.path.join(d, "logistic_l1"))
-    p1 = [r.prediction for r in m.transform(rows).orderBy("unit_id", "cycle").select("prediction").collect()]
-    p2 = [r.prediction for r in m2.transform(rows).orderBy("unit_id", "cycle").select("prediction").collect()]
-    assert p1 == p2
     assert os.path.isdir(os.path.join(d, "scaler", "scaler_model"))
 
 
+def test_fleet_scores_by_saved_model(spark, sf_small, out):
+    d = os.path.join(out, "fleet")
+    models.save_fleet_models(spark, sf_small, d)
+    got = models.score_fleet_latest_by_model(spark, sf_small, d).collect()
+    some = sorted({r.unit_id for r in got})[::7]
+    chosen = models.score_fleet_latest_by_model(spark, sf_small, d, units=some).collect()
+    assert sorted(map(str, chosen)) == sorted(str(r) for r in got if r.unit_id in some)
+    # The saved linear model, applied as a plain expression.
+    path = spark.read.parquet(os.path.join(d, "models")).filter("dataset = 'set01' and model = 'logistic_l1'").first().path
+    *weights, (_, intercept) = md.coefficients(PipelineModel.load(os.path.join(d, path)))
+    plain = {r.unit_id: r for r in scoring.score_fleet_latest(spark, sf_small, [w for _, w in weights], intercept).collect()}
+    mine = [r for r in got if r.dataset == "set01" and r.model == "logistic_l1"]
+    assert {r.status for r in mine} >= {"ok"}
+    for r in mine:
+        other = plain[r.unit_id]
+        assert (r.status, r.prediction, r.last_cycle) == (other.status, other.prediction, other.last_cycle)
+        if r.status == "ok":
+            assert r.probability == pytest.approx(1 / (1 + np.exp(-other.margin)), abs=1e-9)
+
+
 def test_sequence_model_beats_majority(spark, sf_large, out):
     # the smaller sets hold only a handful of test engines per dataset
     res = {r.split: r for r in models.train_sequence_failure_model(

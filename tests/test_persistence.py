@@ -57,3 +57,11 @@ def test_folds_are_whole_units_and_stable(spark, odd, tmp_path):
     assert len({r.unit_id for r in rows}) == len(rows)
     assert all(0 <= r.fold < 3 for r in rows)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, b.repartition(3).collect()))
+
+
+def test_scaler_model_takes_any_dataset_name(spark):
+    name = "o'neil \\\\ b"  # made up
+    statement = persist.scaler_statement([{"dataset": name, "feature": "cycle_norm", "min": 0.0, "max": 4.0}], ["cycle_norm"])
+    rows = spark.createDataFrame([(name, 1)], "dataset string, cycle long")
+    rows.createOrReplaceTempView("quoted")
+    assert spark.sql(statement.replace("* EXCEPT ()", "*").replace("__THIS__", "quoted")).first()["cycle_norm"] == 0.25
