@@ -17,18 +17,9 @@ from ..sources.tables import load
 EXAMPLE_HEAD_WEIGHTS = [[0.1, -0.1] if j < 32 else [-0.1, 0.1] for j in range(64)]
 EXAMPLE_HEAD_BIAS = [0.0, 0.0]
 
-# Rows per Arrow batch for per-image work: one decoded image is up to a few
-# hundred kilobytes once resized, so batches stay small.
-IMAGE_BATCH_ROWS = "64"
-
-
-def _image_session(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", IMAGE_BATCH_ROWS)
-
 
 def decoded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every image file decoded (or with the reason it could not be), with split and class from the path."""
-    _image_session(spark)
     files = load(spark, folder, "image_files").select("path", "content")
     return im.decode_images(files).withColumns({"split": im.path_split(), "class_name": im.path_class()})
 
@@ -85,7 +76,6 @@ def shuffle_batches(spark: SparkSession, folder: str, epochs: int = 25, batch_si
 
 def explode_image_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Image members of every readable archive; unreadable archives are written to quarantine."""
-    _image_session(spark)
     out = out_dir or job_dir(spark, "archive_members")
     m = im.explode_archives(load(spark, folder, "image_archives"))
     m.write.mode("overwrite").parquet(os.path.join(out, "members"))
