@@ -137,11 +137,16 @@ def split_tail_rows(spark: SparkSession, folder: str, share: float = 0.2,
 def write_training_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
     """Build and write the scaler, constant-column report and training features.
 
-    Returns the output folder, holding ``scaler``, ``constant_columns`` and
-    ``training_features`` (partitioned by dataset) as Parquet.
+    Returns the output folder, holding ``clean_training_readings``, ``scaler``,
+    ``constant_columns`` and ``training_features`` (partitioned by dataset) as
+    Parquet.  Every later step reads the clean readings, so the landed ones
+    are sorted out once.
     """
     out = out_dir or job_dir(spark, "training_features")
-    c = clean(spark, folder, VALUES)
+    cleaned = os.path.join(out, "clean_training_readings")
+    c = clean(spark, folder, VALUES).where("split = 'train'")
+    c.write.mode("overwrite").parquet(cleaned)
+    c = spark.read.schema(c.schema).parquet(cleaned)
     fit = features.fit_scaler(c)
     fit.write.mode("overwrite").parquet(os.path.join(out, "scaler"))
     fit = spark.read.parquet(os.path.join(out, "scaler"))

@@ -9,20 +9,18 @@ output take, per key, the row of the latest batch (upsert semantics).
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import runs as R
-from ..operators.cleaning import nan_to_null
+from ..operators.cleaning import clean_readings
 from ..operators.scoring import score_latest
+from ..operators.windows import latest_n
 from ..plans.scoring import score_request_rows
-from ..schema import READING_VALUES, READINGS_COLUMNS, READINGS_SCHEMA, ROLL_WIDTH
+from ..schema import READINGS_COLUMNS, READINGS_SCHEMA, ROLL_WIDTH
 from ..sources import requests as rq
 from ..sources import text
 from ..sources.tables import read_with_names
@@ -34,6 +32,10 @@ METRIC_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructFie
                               T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType()),
                               T.StructField("logged_at", T.TimestampType())])
 
+HELD = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in READINGS_SCHEMA) + ", batch_id long"
+SCORES = "unit_id long, dataset string, last_cycle long, margin double, prediction int, status string, batch_id long"
+ANSWERS = "request_id long, unit_id long, last_cycle long, margin double, prediction int, status string, batch_id long"
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partitions=()) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -46,6 +48,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def latest_per_key(df: DataFrame, keys) -> DataFrame:
     """Upsert view of a batch-partitioned table: per key, the row of the highest batch_id."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -110,88 +118,72 @@ def score_request_stream(spark: SparkSession, source: str, fit: DataFrame, weigh
                          out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Answer every new request of ``source`` once; answers are keyed by request_id under ``out``.
 
-    Within a batch, repeats and retries of a request collapse to its first
-    body; requests answered by earlier batches are skipped by an anti join
-    with the answers table, so a request is answered exactly once across
-    batches and restarts.
+    Repeats and retries carry the body of the first call, so the stream's state
+    keeps only the ids that have been answered, and no batch reads old answers.
     """
     fit = fit.persist()
     src = spark.readStream.schema(REQUEST_SCHEMA).options(**_pace(max_files)).parquet(source)
-    answers = os.path.join(out, "answers")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        first = df.groupBy("request_id").agg(F.min_by("body", "sent_at").alias("body"))
-        if _exists(spark, answers):
-            done = spark.read.parquet(answers).filter(F.col("batch_id") != batch_id).select("request_id")
-            first = first.join(done, "request_id", "left_anti")
-        dec = rq.decode_split_json(first, keys=("request_id",), check_columns=True)
-        _write_batch(score_request_rows(dec, fit, weights, intercept), answers, batch_id)
+        dec = rq.decode_split_json(df, keys=("request_id",), check_columns=True)
+        _write_batch(score_request_rows(dec, fit, weights, intercept), os.path.join(out, "answers"), batch_id)
 
-    _run(src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
+    first = src.select("request_id", "body").dropDuplicates(["request_id"])
+    _run(first.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
 
 
 def request_answers(spark: SparkSession, out: str) -> DataFrame:
-    a = spark.read.parquet(os.path.join(out, "answers"))
-    w = Window.partitionBy("request_id").orderBy("batch_id")
-    return a.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk", "batch_id")
-
-
-# Scoring readings with per-engine state ----------------------------------------------------------
-
-_STATE_COLS = ["cycle", "received_at"] + READING_VALUES + ["dataset", "split"]
-HELD_SCHEMA = T.StructType([f for f in READINGS_SCHEMA.fields if f.name in ["unit_id"] + _STATE_COLS])
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
-
-
-def _hold_last(n: int):
-    cols = ["unit_id"] + _STATE_COLS
-
-    def update(key, pdfs, state):
-        held = json.loads(state.get[0]) if state.exists else []
-        by_cycle = {r[0]: r for r in held}
-        for pdf in pdfs:
-            for rec in pdf[_STATE_COLS].itertuples(index=False, name=None):
-                rec = list(rec)
-                rec[1] = int(pd.Timestamp(rec[1]).value // 1000)
-                rec[2:2 + len(READING_VALUES)] = [None if v is None or v != v else float(v)
-                                                  for v in rec[2:2 + len(READING_VALUES)]]
-                rec[0] = int(rec[0])
-                cur = by_cycle.get(rec[0])
-                if cur is None or rec[1] > cur[1]:
-                    by_cycle[rec[0]] = rec
-            # trim after every chunk so a busy engine never holds more than n + one chunk
-            by_cycle = {r[0]: r for r in sorted(by_cycle.values(), key=lambda r: r[0], reverse=True)[:n]}
-        keep = sorted(by_cycle.values(), key=lambda r: r[0], reverse=True)[:n]
-        state.update((json.dumps(keep),))
-        out = pd.DataFrame([[key[0], *r] for r in keep], columns=cols)
-        out["received_at"] = pd.to_datetime(out["received_at"], unit="us", utc=True)
-        yield out[[f.name for f in HELD_SCHEMA.fields]]
-    return update
+    return spark.read.schema(ANSWERS).parquet(os.path.join(out, "answers")).drop("batch_id")
+
+
+# Scoring readings as they arrive -------------------------------------------------------------------
+
+
+def _newest(table: DataFrame) -> DataFrame:
+    """The last version in a table of which each batch writes a whole one; without rows if there is none."""
+    last = table.agg(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id").eqNullSafe(F.lit(last))).drop("batch_id")
 
 
 def score_reading_stream(spark: SparkSession, source: str, fit: DataFrame, weights, intercept: float,
                          out: str, checkpoint: str, max_files: int | None = None, n: int = ROLL_WIDTH) -> None:
-    """Keep each engine's ``n`` highest cycles seen so far and rescore engines touched by a batch.
-
-    The state per engine is at most ``n`` readings (a later arrival for a held
-    cycle replaces it; a reading below all held cycles falls out).  Updated
-    engines are scored with the batch scorer and upserted by unit_id.
+    """Keep each engine's ``n`` highest cycles seen so far, and its current score.
+
+    A batch is first cut to the ``n`` latest readings of each engine, before
+    any shuffle by engine, then merged with those held from earlier batches: a
+    later arrival replaces a held cycle.  ``held`` and ``scores`` have one
+    whole version for each batch, made from the version before, so a batch
+    that runs again gives the same.  Versions older than the last two that
+    this run wrote are removed.
     """
     fit = fit.persist()
     src = spark.readStream.schema(READINGS_SCHEMA).options(**_pace(max_files)).parquet(source)
-    held = (nan_to_null(src.select(*READINGS_COLUMNS)).groupBy("unit_id").applyInPandasWithState(
-        _hold_last(n), HELD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
-    scores = os.path.join(out, "scores")
+    held, scores = os.path.join(out, "held"), os.path.join(out, "scores")
+    written: list[int] = []
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = nan_to_null(df)
-        _write_batch(score_latest(rows, fit, weights, intercept, n=n), scores, batch_id)
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_n(clean_readings(rows), n).select(*READINGS_COLUMNS)
 
-    _run(held.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new = latest(df)
+        if _exists(spark, held):
+            old = _newest(spark.read.schema(HELD).parquet(held).where(F.col("batch_id") < batch_id))
+            new = latest(old.unionByName(new))
+        _write_batch(new, held, batch_id)
+        now = spark.read.schema(HELD).parquet(held).where(F.col("batch_id") == batch_id).drop("batch_id")
+        _write_batch(score_latest(now, fit, weights, intercept, n=n), scores, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            done = written.pop(0)
+            for table in (held, scores):
+                _remove(spark, os.path.join(table, f"batch_id={done}"))
+
+    _run(src.select(*READINGS_COLUMNS).writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
 
 
 def reading_scores(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(os.path.join(out, "scores")), ["unit_id"])
+    """The current score of every engine."""
+    return _newest(spark.read.schema(SCORES).parquet(os.path.join(out, "scores")))
 
 
 # Pruning sweeps as metric logs arrive ----------------------------------------------------------------
@@ -203,20 +195,23 @@ def prune_run_stream(spark: SparkSession, source: str, runs: DataFrame, out: str
 
     Logs may arrive late and out of order; each batch re-evaluates the slack
     rule for the touched sweeps over all logs known so far, and writes the
-    decisions.  The latest decision per run is the current one.
+    decisions.  The latest decision per run is the current one.  Logs are
+    stored by sweep, so a batch reads those of its own sweeps only.
     """
     children = runs.filter(F.col("run_type") == "sweep_child").select("run_id", "parent_run_id").persist()
     src = spark.readStream.schema(METRIC_SCHEMA).options(**_pace(max_files)).parquet(source)
     log = os.path.join(out, "log")
     decisions = os.path.join(out, "decisions")
+    log_schema = T.StructType([*METRIC_SCHEMA.fields, T.StructField("parent_run_id", T.LongType())])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, log, batch_id)
-        touched = df.select("run_id").distinct().join(children, "run_id").select("parent_run_id").distinct()
-        vals = R.metric_rows(spark.read.parquet(log).drop("batch_id"), "best_val_acc")
-        kids = children.join(touched, "parent_run_id", "left_semi")
-        vals = vals.join(kids.select("run_id"), "run_id", "left_semi").select("run_id", "step", "value")
-        _write_batch(R.bandit_prune(kids, vals, slack, delay), decisions, batch_id)
+        new = df.join(children, "run_id").persist()
+        _write_batch(new, log, batch_id, ("parent_run_id",))
+        touched = F.col("parent_run_id").isin([r[0] for r in new.select("parent_run_id").distinct().collect()])
+        new.unpersist()
+        if _exists(spark, log):
+            vals = R.metric_rows(spark.read.schema(log_schema).parquet(log).where(touched), "best_val_acc").select("run_id", "step", "value")
+            _write_batch(R.bandit_prune(children.where(touched), vals, slack, delay), decisions, batch_id)
 
     _run(src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint))
 
