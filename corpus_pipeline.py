@@ -8,6 +8,7 @@ Run it with ``run(spark, folder)``; ``folder`` holds ``documents.parquet`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlife.llm import bpe, decontaminate, exact_dedup, language_id, simhash
 from fleetlife.llm.storage import saved
@@ -20,8 +21,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in which some language is recognised; texts without a letter go."""
-    named = language_id.with_language(docs, language_id.fit(docs), to="_language")
+    """Keep documents in which some language is recognised; texts without a letter go.
+
+    Where no document names its language there is none to recognise, and every text with a letter stays.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(language_id.letters(F.col("text")) != "")
+    named = language_id.with_language(docs, model, to="_language")
     return named.where(named["_language.lang_pred"] != language_id.UNKNOWN).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlife.llm import (bpe, chat, components, decontaminate, exact_dedup, hashing, language_id, licenses, personal_data, queries,
                            simhash, url_lists, warc)
 
@@ -124,6 +125,11 @@ def test_languages(spark, sf_small, docs, none):
     assert set(language_id.with_language(mixed, model).first().language.languages) == {"en", "fr"}
 
 
+def test_documents_without_any_language_label_stay(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(TEXTS) if re.search("[a-zé]", t or "")]
+
+
 def test_benchmark_overlaps_tolerate_substitutions(spark, none):
     words = [f"w{i}" for i in range(40)]
     passage = words[:20]
