@@ -15,9 +15,18 @@ from fleetlife.llm.storage import saved
 from fleetlife.sources.tables import load
 
 
+#: Numbers the rows of a stage's input, because ids can be missing or repeated.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, stored so that it stays the same."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for those named in ``dropped``, which has fewer rows than what stays."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Numbered ``docs`` but for the rows named in ``dropped``, which are fewer than what stays."""
+    return docs.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,17 +43,22 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each exact text."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    docs = _numbered(docs)
+    return _without(docs, exact_dedup.exact_duplicates(docs, carry=(ROW,)).where("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, simhash.near_duplicates(docs, width=4, distance=4).where("doc_id <> component_id"))
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    docs = _numbered(docs)
+    groups = saved(simhash.near_duplicates(docs, key=ROW, width=4, distance=4).join(docs.select(ROW, "doc_id"), ROW), "near-duplicates")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
+    return _without(docs, groups.join(first, ROW, "left_anti"))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return _without(docs, decontaminate.benchmark_overlaps(docs, load(spark, folder, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, decontaminate.benchmark_overlaps(docs, load(spark, folder, "benchmark"), key=ROW))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

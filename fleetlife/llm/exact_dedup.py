@@ -26,10 +26,11 @@ def normalised(text: Column) -> Column:
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      carry: tuple[str, ...] = (), slots: int = SLOTS) -> DataFrame:
-    """One row per document: ``key``, the ``carry`` columns, ``keep_id``, ``group_size`` and ``kept``.
+    """One row per row of ``docs``: ``key``, the ``carry`` columns, ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the one with the most characters before normalising stays,
-    then the one with the smallest key.  Rows without a key lose ties; a null
+    then the one with the smallest key.  Rows without a key lose ties.  Exactly
+    one row of each group is ``kept``, also when rows share a key or have none.  A null
     text counts as empty; other columns are ignored, whatever their names; an
     empty table gives an empty result.  ``slots`` bounds the two broadcast
     tables: when more texts share a slot, more are hashed in full, and the
@@ -49,15 +50,16 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .groupBy("_ps").count().where("count > 1").select("_ps", F.lit(True).alias("_shared")))
 
     hashed = saved(begun.withColumn("_ps", by_prefix).join(F.broadcast(prefixes), "_ps", "left")
-                   .select("_key", "_carry", "_chars", "_length",
+                   .select("_key", "_carry", "_chars", "_length", F.monotonically_increasing_id().alias("_row"),
                            F.when(F.col("_shared"), F.unhex(F.sha2("_clean", 256))).alias("_digest")), "text-digests")
     rivals = hashed.where("_digest is not null")
-    best = F.min(F.struct(-F.col("_chars"), F.col("_key").isNull(), F.col("_key").alias("keep")))
+    best = F.min(F.struct(-F.col("_chars"), F.col("_key").isNull(), F.col("_key").alias("keep"), F.col("_row").alias("row")))
     groups = saved(rivals.groupBy("_digest").agg(best.alias("_best"), F.count("*").alias("group_size")), "text-groups")
 
     alone = hashed.where("_digest is null").select(
-        "_key", "_carry", F.col("_key").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    shared = rivals.join(groups, "_digest").select("_key", "_carry", F.col("_best.keep").alias("keep_id"), "group_size")
+        "_key", "_carry", F.col("_key").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    shared = rivals.join(groups, "_digest").select("_key", "_carry", F.col("_best.keep").alias("keep_id"), "group_size",
+                                                  (F.col("_row") == F.col("_best.row")).alias("kept"))
     return alone.unionByName(shared).select(
         F.col("_key").alias(key), *[F.col(f"_carry.{c}").alias(c) for c in carry],
-        "keep_id", "group_size", F.col("_key").eqNullSafe(F.col("keep_id")).alias("kept"))
+        "keep_id", "group_size", "kept")

@@ -48,6 +48,22 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_rows_with_shared_or_missing_ids_are_told_apart(spark, tmp_path):
+    leak = " ".join(f"leaked{i}" for i in range(20))
+    other = " ".join(f"other{i}" for i in range(30))
+    near = "many words that are the same in both of these texts " * 40
+    rows = [(1, "sent twice"), (1, "sent twice"), (None, "no id"), (None, "no id"), (2, "a copy"), (3, "a  copy"), (3, other),
+            (None, leak), (4, near), (4, near + "Same"), (None, near + "texts")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert exact_dedup.exact_duplicates(frame).where("kept").count() == len({t.replace(" ", "") for _, t in rows})
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents, corpus_pipeline.clean_of_benchmarks):
+        frame = stage(spark, frame, str(tmp_path))
+        assert frame.columns == ["doc_id", "text"]
+    left = [(r.doc_id, r.text[:10]) for r in frame.collect()]
+    assert sorted(left, key=str) == sorted([(1, "sent twice"), (None, "no id"), (3, "a  copy"), (3, other[:10]), (4, near[:10])], key=str)
+
+
 def test_tokens_equal_the_published_encoder_and_decode(docs, none):
     ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in bpe.read_ranks(bpe.default_ranks()).splitlines())}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
