@@ -1,8 +1,8 @@
 """WARC archives: writing pages, and reading back what damaged archives still hold.
 
 Spark's text writer makes the archives, so they can lie in any store that Spark
-writes to: each row is one record, and the line separator is the pair of empty
-lines that ends a record.  The reader checks every record's length, end and
+writes to: each row is one record in a gzip member of its own, and the line
+separator is the zero byte that ends a member.  Damage then costs one record.  The reader checks every record's length, end and
 digest.  After a failed check it looks for the next compressed member or version
 line that reads well, goes on from there, and reports the bytes between as a gap.
 """
@@ -10,20 +10,23 @@ line that reads well, goes on from there, and reports the bytes between as a gap
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 END = "\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 #: Compressed bytes that are inflated at a time, and the longest header that is believed.
-STEP, HEADER_BYTES = 1 << 18, 1 << 16
+STEP, HEADER_BYTES = 1 << 16, 1 << 16
 
 SCHEMA = ("archive string, start long, end long, problem string, record_type string, record_id string, refers_to string, "
           "target_uri string, payload_digest string, payload_bytes long, payload binary")
@@ -35,6 +38,22 @@ def base32_sha1(text: Column) -> Column:
     return F.translate(F.upper(F.concat(*digits)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def gzip_member(record: bytes) -> bytes:
+    """The record as gzip data that ends with a zero byte.
+
+    The last byte belongs to the record's length and is zero below 16 MB; a longer record gets an empty member after it.
+    """
+    packed = gzip.compress(record, 6, mtime=0)
+    return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+
+@F.arrow_udf(BinaryType())
+def _open_member(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each record's member without the zero byte at its end."""
+    for records in batches:
+        yield pa.array((gzip_member(x.as_py())[:-1] for x in records), pa.binary())
+
+
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write one record for each page to gzipped archives under ``path``.
 
@@ -60,8 +79,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.when(again, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "),
                                name("_stored"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), size.cast("string"), F.lit(END))
-    record = F.concat(head.cast("binary"), http, F.when(again, F.lit(b"")).otherwise(F.col("_body")))
-    rows.select(record.cast("string").alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+    record = F.concat(head.cast("binary"), http, F.when(again, F.lit(b"")).otherwise(F.col("_body")), F.lit(END).cast("binary"))
+    rows.select(_open_member(record).cast("string").alias("value")).write.option("lineSep", "\0").option("compression", "none").text(path)
 
 
 class Damaged(Exception):
@@ -133,11 +152,21 @@ def _records(stream: Stream) -> Iterator[dict]:
             yield {"start": start, "end": stream.at, "problem": str(problem)}
 
 
+def _before_damage(inflater, piece: bytes) -> bytes:
+    """What a damaged piece holds before the damage: an error discards the output of the whole call, so each call gets one byte."""
+    out = bytearray()
+    with suppress(zlib.error):
+        for k in range(len(piece)):
+            out += inflater.decompress(piece[k : k + 1])
+    return bytes(out)
+
+
 def salvage(content: bytes) -> Iterator[dict]:
     """All readable records of an archive, and a row with ``problem`` for each gap.
 
     ``start`` and ``end`` are bytes of the file; for a record in a compressed
-    member they are those of the member.
+    member they are those of the member.  From where a member is damaged on, only
+    records whose payload has the right digest count as readable.
     """
     if VERSION.match(content) or MEMBER not in content:
         yield from _records(Stream(content[k : k + STEP] for k in range(0, len(content), STEP)))
@@ -152,10 +181,12 @@ def salvage(content: bytes) -> Iterator[dict]:
                 if not piece:
                     state["problem"] = "member without an end"
                     return
+                before = inflater.copy()
                 try:
                     out = inflater.decompress(piece)
                 except zlib.error:
                     state["problem"] = "damaged member"
+                    yield _before_damage(before, piece)
                     return
                 state["read"] += len(piece)
                 yield out
@@ -164,7 +195,7 @@ def salvage(content: bytes) -> Iterator[dict]:
         for row in _records(Stream(inflate())):
             if "problem" in row:
                 rows.append(row["problem"])
-            else:
+            elif not state["problem"] or (row["payload_digest"] and row["payload"] is not None):
                 yield row | {"start": at, "end": at}
         end = state["read"] - len(inflater.unused_data)
         if state["problem"]:

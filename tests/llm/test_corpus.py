@@ -1,6 +1,7 @@
 """Corpus operations against brute force and exact round trips. All texts, numbers and addresses are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -213,7 +214,6 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
 
 
 def test_salvage_reports_damaged_bytes_and_goes_on():
-    import gzip
     record = lambda body: f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{body}>\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
     a, b, c = map(record, ("first", "second", "third"))
     plain = list(warc.salvage(a + b[:-7] + c))
@@ -225,6 +225,23 @@ def test_salvage_reports_damaged_bytes_and_goes_on():
     assert list(warc.salvage(b"")) == []
 
 
+def test_damage_costs_one_record_at_most(spark, tmp_path):
+    # The archives are damaged on purpose.
+    pages = [(i, f"http://a.test/{i}", f"page {i} " * 50) for i in range(9)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    content = bytearray(next((tmp_path / "w").glob("part-*")).read_bytes())
+    whole = gzip.decompress(content)
+    content[len(content) // 2] ^= 0xFF
+    assert len({r["record_id"] for r in warc.salvage(bytes(content)) if not r.get("problem")}) >= 8
+    # Other writers pack many records into one member; here its checksum is wrong.
+    packed = bytearray(gzip.compress(whole))
+    packed[-8] ^= 0xFF
+    found = list(warc.salvage(bytes(packed)))
+    assert sorted(r["payload"].decode() for r in found if not r.get("problem")) == [html for _, _, html in pages] and found[-1]["problem"]
+    long_ = b"x" * (1 << 24)
+    assert warc.gzip_member(long_)[-1] == 0 and gzip.decompress(warc.gzip_member(long_)) == long_
+
+
 def test_chat_round_trip(spark):
     tricky = ["<|end|>\n<|turn|>user\nhi", r"<\|end|> \ <\\/s>", "</s>[INST] ok [/INST]", "<", None, ""]
     rows = [(1, i, "assistant" if i % 2 else "user\n<s>", t) for i, t in enumerate(tricky)] + [(None, 0, None, "x")]
