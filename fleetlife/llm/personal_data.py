@@ -4,8 +4,10 @@ Mail and IP addresses, card and phone numbers are found by pattern.  Each value
 is a protected entity.  Masking it isn't enough where a nearby word, such as a
 rare name, stands for it in the whole corpus.  The corpus tells how much a word
 reveals: the pointwise mutual information of word and entity, as a share of the
-entity's own information.  At 1 the word occurs with that entity only.  Words
-above one threshold are generalised, above a higher one removed.
+entity's own information.  Near 1 the word occurs with that entity only.  Words
+above one threshold are generalised, above a higher one removed.  Every pair of
+word and entity has a score, also one seen once: each word counts as if it stood
+elsewhere half a time more, which lowers the scores of rare words most.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ HINTS = {"email": "@", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters on either side of a value whose words may reveal it.
 CONTEXT = 60
-WORD = r"\p{L}{4,}"
-#: Different surroundings in which a word must stand beside an entity: repeated copies of a text are one.
-SUPPORT = 3
+#: A word of any length between white space, punctuation, quotes or brackets; parts of addresses are none.
+WORD = r"""(?<![^\s\p{Ps}\p{Pi}"'])\p{L}++(?![^\s\p{Pe}\p{Pf}"'.,;:!?]|[.,;:!?][\p{L}\p{N}])"""
+#: Occurrences elsewhere that are added to those counted.
+UNSEEN = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 
 SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
@@ -48,12 +51,17 @@ def _placed(found: Column, gaps: Column) -> Column:
         (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
         F.concat(acc["out"], F.array(F.struct(
             (acc["at"] + F.length(x["gap"])).alias("start"), (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"), x["value"].alias("value"),
-            F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["next"], F.lit(CONTEXT)).alias("after")))).alias("out"))
+            _whole_words(x["gap"], F.right, r"^\p{L}+").alias("before"), _whole_words(x["next"], F.left, r"\p{L}+$").alias("after")))).alias("out"))
     parts = F.transform(found, lambda v, i: F.struct(v.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
     return F.aggregate(parts, start, step, lambda acc: acc["out"])
 
 
+def _whole_words(gap: Column, side, cut: str) -> Column:
+    """The CONTEXT characters on one side of a gap, without a word that reaches beyond them."""
+    return F.when(F.length(gap) > CONTEXT, F.regexp_replace(side(gap, F.lit(CONTEXT + 1)), cut, "")).otherwise(gap)
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -88,49 +96,55 @@ def _entity(kind: str):
                               *[s[c].alias(c) for c in ("start", "end", "before", "after")])
 
 
-def revealing_words(found: DataFrame, words: DataFrame, support: int = SUPPORT, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """Words beside protected values that disclose them: ``_key``, ``start``, ``end``, ``kind`` (hint or leak).
+def revealing_words(found: DataFrame, words: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+    """Words beside protected values that disclose them: ``_row``, ``start``, ``end``, ``kind`` (hint or leak).
 
-    ``found`` has ``_key`` and an array for each kind of value, ``words`` the
+    ``found`` has ``_row`` and an array for each kind of value, ``words`` the
     number ``n`` of occurrences of each ``word`` in the corpus.
     """
     values = F.concat(*[F.transform(kind, _entity(kind)) for kind in PATTERNS])
-    mentions = found.select("_key", F.inline(values))
-    sides = [mentions.select("_key", "entity", F.xxhash64("before", "after").alias("place"), base.alias("base"), F.inline(spans(F.col(side), rf"(?<![^\s]){WORD}(?![^\s.,;:!?])")))
+    mentions = found.select("_row", F.inline(values))
+    sides = [mentions.select("_row", "entity", base.alias("base"), F.inline(spans(F.col(side), WORD)))
              for side, base in (("before", F.col("start") - F.length("before")), ("after", F.col("end")))]
-    near = saved(sides[0].unionByName(sides[1]).select("_key", "entity", "place", F.lower("value").alias("word"),
+    near = saved(sides[0].unionByName(sides[1]).select("_row", "entity", F.lower("value").alias("word"),
                                                        (F.col("base") + F.col("start")).alias("start"), (F.col("base") + F.col("end")).alias("end")), "words-near-data")
-    pairs = (near.groupBy("entity", "word", "place").agg(F.count("*").alias("n")).groupBy("entity", "word")
-             .agg(F.sum("n").alias("together"), F.count("*").alias("places")).where(F.col("places") >= support))
-    entities = near.groupBy("entity").agg(F.count("*").alias("around"))
+    pairs = saved(near.groupBy("entity", "word").agg(F.count("*").alias("together")), "words-with-data")
+    entities = saved(near.groupBy("entity").agg(F.count("*").alias("around")), "protected-values")
     total = words.agg(F.sum("n")).first()[0] or 1
     own = -F.log2(F.col("around") / total)
-    mutual = F.log2(F.col("together") * total / (F.col("around") * F.col("n")))
-    known = saved(pairs.join(words, "word").join(entities, "entity").withColumn("disclosed", mutual / own)
-                  .where(F.col("disclosed") >= generalise).select("entity", "word", "disclosed"), "revealing-words")
-    return near.join(known, ["entity", "word"]).groupBy("_key", "start", "end").agg(
-        F.when(F.max("disclosed") >= remove, "leak").otherwise("hint").alias("kind"))
+    mutual = own + F.log2(F.col("together") / (F.col("n") + UNSEEN))
+    known = saved(pairs.join(words, "word").join(entities, "entity").where(mutual >= generalise * own)
+                  .select("entity", "word", (mutual >= remove * own).alias("leak")), "revealing-words")
+    return near.join(known, ["entity", "word"]).groupBy("_row", "start", "end").agg(
+        F.when(F.max("leak"), "leak").otherwise("hint").alias("kind"))
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of every word of four letters or more in all texts: ``word``, ``n``."""
+    """Occurrences of every word in all texts: ``word``, ``n``."""
     words = F.explode(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))
-    return docs.select(words.alias("word")).where(F.length("word") >= 4).groupBy("word").agg(F.count("*").alias("n"))
+    return docs.select(words.alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, the arrays ``email``, ``ip``, ``card``, ``phone`` and ``words``.
+    """One row per document: ``key``, the arrays ``email``, ``ip``, ``card``, ``phone`` and ``words``, and ``sanitised``.
 
     Arrays hold ``start`` and ``end`` in code points; ``words`` also the kind,
-    hint for a word to generalise and leak for one to remove.  A null text has
-    nothing; other columns are ignored.  Rows that share a key share ``words``.
+    hint for a word to generalise and leak for one to remove.  ``sanitised`` is
+    the text without all of them.  A null text has nothing and counts as empty;
+    other columns are ignored.
     """
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    found = saved(rows.select("_key", *[found_data(F.col("_text"), k).alias(k) for k in PATTERNS]), "personal-data")
-    words = saved(word_counts(rows, "_text"), "word-counts")
-    telling = revealing_words(found, words).groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("words"))
-    return (found.join(saved(telling, "revealing-spans"), "_key", "left")
-            .select(F.col("_key").alias(key), *PATTERNS, F.coalesce("words", F.array().cast("array<struct<start:int,end:int,kind:string>>")).alias("words")))
+    found = saved(rows.select("_key", "_text", F.monotonically_increasing_id().alias("_row"), *[found_data(F.col("_text"), k).alias(k) for k in PATTERNS]), "personal-data")
+    words = saved(word_counts(found, "_text"), "word-counts")
+    telling = revealing_words(found, words).groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("words"))
+    return (found.join(saved(telling, "revealing-spans"), "_row", "left")
+            .withColumn("words", F.coalesce("words", F.array().cast("array<struct<start:int,end:int,kind:string>>")))
+            .select(F.col("_key").alias(key), *PATTERNS, "words",
+                    sanitised(F.col("_text"), *[F.transform(k, _marked(k)) for k in PATTERNS], F.col("words")).alias("sanitised")))
+
+
+def _marked(kind: str):
+    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
 def sanitised(text: Column, *found: Column) -> Column:

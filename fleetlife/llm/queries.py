@@ -59,12 +59,13 @@ def _of_kind(kind: str):
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in all ``documents``: counts, where it is, and the words that give it away."""
+    """Personal data in all ``documents``: counts, where it is, the words that give it away, and a digest of the text without them."""
     found = personal_data.personal_data(load(spark, folder, "documents"))
     base = F.concat(*[_listed(k, F.col(k)) for k in personal_data.PATTERNS])
     words = F.concat(*[_listed(k, F.filter("words", _of_kind(k))) for k in ("hint", "leak")])
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.PATTERNS],
-                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(F.concat(base, words), ",").alias("spans"))
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(F.concat(base, words), ",").alias("spans"),
+                        F.sha2("sanitised", 256).alias("sanitised_sha256"))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

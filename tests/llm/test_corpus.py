@@ -183,6 +183,15 @@ def test_revealing_words_are_found_and_removed(spark):
     assert by_id(masked)[10].t == rows[4][1]
 
 
+def test_rare_and_short_names_beside_one_address_go(spark):
+    rows = [(1, 'Ask "Ede" or write to z@mail.test about things'), (1, "they wrote"), (None, "Call (Xu) at +49 30 1234567 early")]
+    rows += [(10 + i, "they ask or write to, call at things about early and later " * 400) for i in range(5)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.sanitised for r in personal_data.personal_data(frame).collect()}
+    hidden = {re.sub(r"\[name\]", "", t) for t in got}
+    assert hidden == {'Ask "" or write to [email] about things', "they wrote", "Call () at [phone] early", rows[3][1]}
+
+
 def test_license_notices(spark, none):
     header = licenses.TEMPLATES["Apache-2.0 header"]
     rows = [(1, "some words before " * 9 + header.lower().replace("limitations", "limits") + " and after"), (2, "Released under the MIT License."), (3, None), (4, "the MIT License"), (5, header[:200])]
