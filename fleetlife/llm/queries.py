@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import bpe, decontaminate, exact_dedup, language_id, licenses, personal_data, simhash, warc
+from fleetlife.llm import bpe, decontaminate, exact_dedup, language_id, licenses, personal_data, quality, search, simhash, warc
 from fleetlife.session import job_dir
 from fleetlife.sources.tables import load
 
@@ -80,3 +80,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).try_cast("long")
     return warc.read_archives(spark, path, payloads=False).where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each ``benchmark`` item best."""
+    return search.ranked_documents(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model of the labelled ones outside the held-out third."""
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    labels = load(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.where(~held_out("doc_id")).join(labels, "doc_id"), label="label")
+    return quality.with_quality(docs, model, to="score").select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
