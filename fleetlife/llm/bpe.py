@@ -53,8 +53,8 @@ NO_RANK = np.int32(2**31 - 1)
 MATRIX_BYTES = 256
 #: Cells of one matrix: it and its pair ranks stay in the processor's cache.
 MATRIX_CELLS = 100_000
-#: Encoded pieces that a Python worker remembers.
-CACHED_PIECES = 200_000
+#: Memory, about, for the encoded pieces that a Python worker remembers, and what a piece takes besides its text.
+CACHED_BYTES, PIECE_BYTES = 32 << 20, 600
 #: Ids whose bytes are looked up together.
 DECODED_IDS = 100_000
 
@@ -109,15 +109,36 @@ class Slots(dict):
         return slot
 
 
-class Encoder:
-    """Encodes and decodes with the ranks of one vocabulary file."""
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line.strip())}
+
+
+class Decoder:
+    """The bytes of each token of one vocabulary file."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line.strip())}
+        ranks = _ranks(rank_file)
         tokens = dict.fromkeys(range(max(ranks.values()) + 1), b"") | {rank: token for token, rank in ranks.items()}
-        self.token_flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
-        self.token_bytes = np.fromiter(map(len, tokens.values()), np.int64, len(tokens))
-        self.token_starts = np.cumsum(self.token_bytes) - self.token_bytes
+        self.flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
+        self.counts = np.fromiter(map(len, tokens.values()), np.int64, len(tokens))
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens one after another, and where each token ends."""
+        counts = self.counts[ids]
+        parts = [np.empty(0, np.uint8)]
+        for k in range(0, ids.size, DECODED_IDS):
+            some = counts[k : k + DECODED_IDS]
+            ends = np.cumsum(some)
+            parts.append(self.flat[np.repeat(self.starts[ids[k : k + DECODED_IDS]] - ends + some, some) + np.arange(ends[-1])])
+        return np.concatenate(parts), np.cumsum(counts)
+
+
+class Encoder:
+    """Encodes with the ranks of one vocabulary file."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = _ranks(rank_file)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.merges = {(ranks[t[:i]], ranks[t[i:]]): rank for t, rank in ranks.items() for i in range(1, len(t))
                        if t[:i] in ranks and t[i:] in ranks}
@@ -130,7 +151,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots = Slots()
+        self.slots, self.held = Slots(), 0
         self.flat, self.starts, self.counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def pieces(self, text: str) -> list[str]:
@@ -197,6 +218,7 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, numbered from the last known one on."""
         raw = [p.encode() for p in pieces]
+        self.held += sum(map(len, raw)) * 5 + len(raw) * PIECE_BYTES
         sizes = -(-np.fromiter(map(len, raw), np.int64, len(raw)) // 4)
         order = np.argsort(sizes, kind="stable")
         flat, counts = [], []
@@ -217,7 +239,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         split = [self.pieces(t) for t in texts]
-        if len(self.slots) > CACHED_PIECES:
+        if self.held > CACHED_BYTES:
             self.forget()
         known = len(self.slots)
         slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(split)), np.int64)
@@ -229,22 +251,17 @@ class Encoder:
         piece_ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
         return ids, np.diff(piece_ends)
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens one after another, and where each token ends."""
-        counts = self.token_bytes[ids]
-        starts, parts = self.token_starts[ids], [np.empty(0, np.uint8)]
-        for k in range(0, ids.size, DECODED_IDS):
-            some = counts[k : k + DECODED_IDS]
-            ends = np.cumsum(some)
-            parts.append(self.token_flat[np.repeat(starts[k : k + DECODED_IDS] - ends + some, some) + np.arange(ends[-1])])
-        return np.concatenate(parts), np.cumsum(counts)
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
+@lru_cache(maxsize=1)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
+
+
 def read_ranks(path: str) -> bytes:
     """The rank file's bytes; its size is that of the vocabulary."""
     with open(path, "rb") as f:
@@ -255,24 +272,40 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def with_token_ids(docs: DataFrame, text: str = "text", to: str = "token_ids", rank_path: str | None = None) -> DataFrame:
+def _same_texts(texts: list[str], ids: np.ndarray, counts: np.ndarray, decoder: Decoder) -> list[bool]:
+    """Whether the ids of each text decode to the very same text."""
+    flat, ends = decoder.decode(ids)
+    ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    return [flat[a:b].tobytes() == text.encode() for text, a, b in zip(texts, ends, ends[1:])]
+
+
+def with_token_ids(docs: DataFrame, text: str = "text", to: str = "token_ids", rank_path: str | None = None, round_trip: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text as array column ``to``.
 
-    A null or empty text has no ids.  A column named ``to`` is replaced; all
-    others pass through, and an empty table stays empty.
+    With ``round_trip``, a boolean column of that name tells whether the ids
+    decode to the very same text.  A null or empty text has no ids.  Columns with
+    these names are replaced; all others pass through, and an empty table stays
+    empty.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path or default_ranks()))
 
-    @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value)
+        encoder, decoder = _encoder(ranks.value), _decoder(ranks.value) if round_trip else None
         for texts in batches:
-            parts = [encoder.encode(chunk) for chunk in chunks(texts)]
-            counts = np.concatenate([np.zeros(1, np.int64), *(c for _, c in parts)])
-            ids = np.concatenate([np.empty(0, np.int32), *(i for i, _ in parts)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids, pa.int32()))
-
-    return docs.withColumn(to, encode.asNondeterministic()(F.col(text)))
+            parts, same = [(np.empty(0, np.int32), np.zeros(1, np.int64))], []
+            for chunk in chunks(texts):
+                parts.append(encoder.encode(chunk))
+                if round_trip:
+                    same += _same_texts(chunk, *parts[-1], decoder)
+            ids, counts = map(np.concatenate, zip(*parts))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "same"]) if round_trip else lists
+
+    if not round_trip:
+        return docs.withColumn(to, F.arrow_udf(encode, ArrayType(IntegerType())).asNondeterministic()(F.col(text)))
+    both = F.arrow_udf(encode, "ids array<int>, same boolean").asNondeterministic()(F.col(text))
+    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in (to, round_trip)]
+    return docs.select(F.struct(*docs.columns).alias("row"), both.alias("made")).select(*kept, F.col("made.ids").alias(to), F.col("made.same").alias(round_trip))
 
 
 def decoded(docs: DataFrame, ids: str = "token_ids", rank_path: str | None = None) -> Column:
@@ -281,9 +314,9 @@ def decoded(docs: DataFrame, ids: str = "token_ids", rank_path: str | None = Non
 
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value)
+        decoder = _decoder(ranks.value)
         for rows in batches:
-            flat, ends = encoder.decode(rows.flatten().to_numpy())
+            flat, ends = decoder.decode(rows.flatten().to_numpy())
             counts = np.nan_to_num(pc.list_value_length(rows).to_numpy(zero_copy_only=False)).astype(np.int64)
             offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
             out = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])

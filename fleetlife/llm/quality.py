@@ -133,18 +133,22 @@ def _trained(x: np.ndarray, size: np.ndarray, count: np.ndarray, label: np.ndarr
     return replace(model, share=_odds_by_share(good_shares(x, size, count, model), label, weight))
 
 
-def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = DOCUMENTS_PER_LABEL) -> Model:
-    """Learn from about ``per_label`` documents of each ``label``, 1 for good and 0 for bad.
-
-    Their lines are measured in Spark; the driver gets the measures of at most
-    LEARNED_LINES lines a document.  Rows without key, text or label, and labels
-    other than 0 and 1, are not used.  Without any, every score is a half.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = DOCUMENTS_PER_LABEL) -> Model:
+    """Learn from about ``per_label`` documents of each ``label`` in ``labels``, 1 for good and 0 for bad.
+
+    Both tables have the column ``key``.  The draw is made among the labels, so
+    only drawn texts are read further.  Their lines are measured in Spark; the
+    driver gets the measures of at most LEARNED_LINES lines a document.  Rows
+    without key, text or label, and labels other than 0 and 1, are not used.
+    Without any, every score is a half.
     """
-    labelled = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
-    labelled = labelled.where("key is not null and text is not null and label in (0, 1)")
-    sizes = dict(labelled.groupBy("label").count().collect())
+    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)")
+    sizes = dict(labels.groupBy("label").count().collect())
     share = F.coalesce(*[F.when(F.col("label") == k, F.lit(per_label / n)) for k, n in sizes.items()], F.lit(0.0))
-    drawn = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    drawn = labels.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where("text is not null")
+    # About twice per_label rows.
+    drawn = texts.join(F.broadcast(drawn), "key")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -90,7 +90,6 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by a model of the labelled ones outside the held-out third."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
-    labels = load(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.where(~held_out("doc_id")).join(labels, "doc_id"), label="label")
+    model = quality.fit(docs, load(spark, folder, "labels").where(~held_out("doc_id")))
     return quality.with_quality(docs, model, to="score").select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -28,9 +28,9 @@ from fleetlife.llm.storage import saved
 #: Digits, letters and all that isn't ASCII make up terms; A-Z are lower-cased, the rest separates.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: A filter also tells whether a document holds a term so many times at least.
-LEVELS = (1, 2, 3, 5, 9, 17)
+LEVELS = (1, 2, 3, 4, 5, 7, 9, 12, 16, 22, 30, 42, 60)
 #: Bits of a filter for each entry, at least, and how many of them an entry sets.
-BITS, PROBES = 16, 11
+BITS, PROBES = 24, 16
 #: Bits of the smallest filter. In smaller ones the bits of one entry would often coincide.
 SMALLEST = 512
 #: Terms of the documents that a task indexes together, and bits of the slices that lie side by side.

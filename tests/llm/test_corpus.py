@@ -78,6 +78,12 @@ def test_tokens_equal_the_published_encoder_and_decode(docs, none):
     for r in encoded.withColumn("back", bpe.decoded(encoded)).collect():
         assert r.token_ids == other.encode_ordinary(r.text or "") and bytes(r.back) == (r.text or "").encode()
     assert bpe.with_token_ids(none).count() == 0
+    checked = bpe.with_token_ids(docs, to="ids", round_trip="same")
+    assert checked.columns == [*docs.columns, "ids", "same"] and checked.where("same").count() == docs.count()
+    assert not encoded.selectExpr("doc_id", "token_ids as ids").exceptAll(checked.select("doc_id", "ids")).count()
+    assert bpe.with_token_ids(none, round_trip="same").count() == 0
+    encoder.held = bpe.CACHED_BYTES + 1  # forgotten pieces are encoded anew
+    assert encoder.encode(["one two"])[0].tolist() == encoder.encode(["one two"])[0].tolist() and encoder.held < bpe.CACHED_BYTES
 
 
 def simhash_of(text, width=4):

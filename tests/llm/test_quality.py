@@ -38,7 +38,7 @@ def test_odd_texts(spark):
     # Made-up texts; the label column holds values that mean nothing.
     texts = [("calm words\nin a line", 1), ("CALM!! CALM!!\nCALM!!", 0), (None, 1), ("", 0), ("\n\n\n", None), ("a " * 200_000 + "\nb" * 20_000, 7)]
     docs = spark.createDataFrame([(i, t, l) for i, (t, l) in enumerate(texts * 3)], "doc_id long, text string, quality int").selectExpr("*", "1 as key", "2 as label", "3 as size")
-    model = quality.fit(docs)
+    model = quality.fit(docs, docs)
     rows = quality.with_quality(docs, model).collect()
     assert len(rows) == 18 and all(0 <= r.quality_score <= 1 for r in rows)
     scores = {r.doc_id: r.quality_score for r in rows}
@@ -48,4 +48,4 @@ def test_odd_texts(spark):
 
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, quality int")
-    assert quality.with_quality(docs, quality.fit(docs)).first().quality_score == 0.5
+    assert quality.with_quality(docs, quality.fit(docs, docs)).first().quality_score == 0.5
