@@ -63,9 +63,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the very same text."""
-    encoded = bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"))
-    same = bpe.decoded(encoded).eqNullSafe(encoded["text"].cast("binary")) | encoded["text"].isNull()
-    return encoded.withColumn("round_trip", same).drop("text")
+    return bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"), round_trip="round_trip").drop("text")
 
 
 STAGES = [
