@@ -17,26 +17,33 @@ from fleetlife.llm.storage import saved
 _PARTS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)(?::[0-9]*)?(/[^?#]*)?"
 
 
+def _normalised(entry: Column) -> Column:
+    """An entry with its domain in lower case and no slash at the end. Paths keep their case."""
+    domain = F.regexp_extract(entry, "^[^/]*", 0)
+    return F.regexp_replace(F.concat(F.lower(domain), F.substr(entry, F.length(domain) + 1)), "/+$", "")
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``list``, ``entry``, ``category``, ``valid_from``, ``valid_to`` from rows ``list``, ``entry``, ``category``, ``action``, ``changed_at``.
 
     ``action`` is add or remove.  An entry is valid from an addition up to its
     next change in that list, without end if there is none (``valid_to`` null).
-    Of changes at the same moment a removal counts last.
+    Of changes at the same moment a removal counts last.  Domains that differ in
+    case only are one entry.
     """
     order = Window.partitionBy("list", "entry").orderBy("changed_at", "action", "category")
-    return (changes.where("entry is not null and changed_at is not null")
+    return (changes.where("entry is not null and changed_at is not null").withColumn("entry", _normalised(F.col("entry")))
             .withColumn("valid_to", F.lead("changed_at").over(order))
             .where("action = 'add' and (valid_to is null or valid_to > changed_at)")
-            .select("list", F.regexp_replace(F.lower("entry"), "/+$", "").alias("entry"), "category", F.col("changed_at").alias("valid_from"), "valid_to"))
+            .select("list", "entry", "category", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
 def url_keys(url: Column, depth: int) -> Column:
-    """The domain, its parents, and the domain with up to ``depth`` leading path segments, in lower case."""
-    host = F.split(F.regexp_extract(F.lower(url), _PARTS, 1), r"\.")
+    """The domain, its parents, and the domain with up to ``depth`` leading path segments. Domains are in lower case."""
+    host = F.split(F.lower(F.regexp_extract(url, _PARTS, 1)), r"\.")
     domain = F.array_join(host, ".")
     parents = F.transform(F.sequence(F.lit(1), F.size(host)), lambda i: F.array_join(F.slice(host, i, F.size(host)), "."))
-    path = F.filter(F.split(F.regexp_extract(F.lower(url), _PARTS, 2), "/"), lambda s: s != "")
+    path = F.filter(F.split(F.regexp_extract(url, _PARTS, 2), "/"), lambda s: s != "")
     levels = F.least(F.size(path), F.lit(depth))
     deeper = F.when(levels > 0, F.transform(F.sequence(F.lit(1), F.greatest(levels, F.lit(1))),
                                             lambda i: F.concat_ws("/", domain, F.array_join(F.slice(path, F.lit(1), i), "/"))))
@@ -55,7 +62,9 @@ def judged_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id
     category ``allow`` lifts what shorter entries block.
     """
     entries = saved(validity_intervals(changes), "url-list-intervals")
-    rows = captures.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(fetched).cast("timestamp").alias("_at"))
+    # Stored with a number for each row, since captures can repeat.
+    rows = saved(captures.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(fetched).cast("timestamp").alias("_at"))
+                 .withColumn("_row", F.monotonically_increasing_id()), "captures")
     # Two numbers that lose nothing: no entry is deeper, and no capture later.
     depth = entries.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     latest = rows.agg(F.max("_at")).first()[0]
@@ -68,6 +77,6 @@ def judged_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id
     met = keyed.join(other, (keyed["entry"] == other["_entry"]) & (keyed["_month"] == other["_in"]) & valid, "left")
     found = F.when(F.col("_entry").isNotNull(), F.struct(
         (-F.length("_entry")).alias("rank"), F.col("list"), F.col("_entry").alias("entry"), F.col("category"), F.col("valid_from")))
-    return (met.groupBy("_key", "_url", "_at").agg(F.min(found).alias("_m"))
+    return (met.groupBy("_row", "_key", "_url", "_at").agg(F.min(found).alias("_m"))
             .select(F.col("_key").alias(key), F.col("_url").alias("url"), F.col("_at").alias("fetched_at"),
                     F.coalesce(F.col("_m.category") != "allow", F.col("_m").isNotNull()).alias("blocked"), "_m.list", "_m.entry", "_m.category", "_m.valid_from"))

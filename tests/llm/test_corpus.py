@@ -219,6 +219,17 @@ def test_url_lists_at_fetch_time(spark):
     assert url_lists.judged_captures(captures, changes.limit(0)).where("blocked").count() == 0
 
 
+def test_url_entries_by_case_and_repeated_captures(spark):
+    changes = spark.sql("""select 'l' as list, entry, 'spam' as category, action, timestamp(at) as changed_at from values
+        ('Bad.test', 'add', '2025-01-01'), ('bad.test/', 'remove', '2025-02-01'), ('Other.test/Path', 'add', '2025-01-01') t(entry, action, at)""")
+    captures = spark.sql("""select id as page_id, url, timestamp(at) as fetched_at from values (1, 'http://bad.test/', '2025-01-05'), (1, 'http://bad.test/', '2025-01-05'),
+        (2, 'http://bad.test/', '2025-03-01'), (3, 'http://OTHER.test/Path/x', '2025-03-01'), (4, 'http://other.test/path', '2025-03-01') t(id, url, at)""")
+    judged = sorted((r.page_id, r.blocked) for r in url_lists.judged_captures(captures, changes).collect())
+    assert judged == [(1, True), (1, True), (2, False), (3, True), (4, False)]
+    assert url_lists.judged_captures(captures.where("false"), changes).count() == 0
+    assert url_lists.judged_captures(captures, changes.where("false")).where("not blocked").count() == 5
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     rows = [(1, "http://a.test/", "same"), (2, None, "same"), (3, "http://c.test/ x", None), (4, "u", "WARC/1.1\r\n\r\n" * 3 + "é")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
