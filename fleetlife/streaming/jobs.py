@@ -31,9 +31,12 @@ REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
 METRIC_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("step", T.IntegerType()),
                               T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType()),
                               T.StructField("logged_at", T.TimestampType())])
+PREDICTION_SCHEMA = "prediction_id long, model_name string, model_version int, unit_id long, cycle long, score double, predicted int, scored_at timestamp"
 
 HELD = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in READINGS_SCHEMA) + ", batch_id long"
 SCORES = "unit_id long, dataset string, last_cycle long, margin double, prediction int, status string, batch_id long"
+VERDICTS = ("model_name string, unit_id long, model_version int, cycle long, score double, predicted int, scored_at timestamp, "
+            "n_scored long, batch_id long")
 ANSWERS = "request_id long, unit_id long, last_cycle long, margin double, prediction int, status string, batch_id long"
 
 
@@ -186,6 +189,34 @@ def reading_scores(spark: SparkSession, out: str) -> DataFrame:
     return _newest(spark.read.schema(SCORES).parquet(os.path.join(out, "scores")))
 
 
+# Current logged verdicts -----------------------------------------------------------------------------
+
+
+def verdict_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Keep each engine's latest logged prediction under each model, with how many were logged.
+
+    Two states live in the checkpoint: the prediction ids seen, so that a repeat
+    counts once however late it comes, and one verdict for each model and engine.
+    Both are dealt out by their keys and commit together with the files read, so a
+    restart neither loses nor recounts a row.  A batch writes the verdicts that it
+    changed.
+    """
+    src = spark.readStream.schema(PREDICTION_SCHEMA).options(**_pace(max_files)).parquet(source)
+    latest = F.max(F.struct("scored_at", "prediction_id", "model_version", "cycle", "score", "predicted")).alias("last")
+    verdicts = (src.dropDuplicates(["prediction_id"]).groupBy("model_name", "unit_id").agg(latest, F.count("*").alias("n_scored"))
+                .select("model_name", "unit_id", "last.model_version", "last.cycle", "last.score", "last.predicted", "last.scored_at", "n_scored"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        _write_batch(df, os.path.join(out, "verdicts"), batch_id)
+
+    _run(verdicts.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))
+
+
+def current_verdicts(spark: SparkSession, out: str) -> DataFrame:
+    """One row for each model and engine: the verdict as the last batch that changed it left it."""
+    return latest_per_key(spark.read.schema(VERDICTS).parquet(os.path.join(out, "verdicts")), ["model_name", "unit_id"])
+
+
 # Pruning sweeps as metric logs arrive ----------------------------------------------------------------
 
 

@@ -126,6 +126,20 @@ def test_unreadable_archive_is_quarantined(spark):
     assert [r.archive for r in rows if r.reason is not None] == ["b.zip"]
 
 
+def test_encrypted_archive_and_flat_path(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("train/gull/a.png", b"x" * 100)
+    # Made-up damage: both headers of the member say that it is encrypted.
+    body = bytearray(buf.getvalue())
+    for magic, flag in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        body[body.index(magic) + flag] |= 1
+    row = im.explode_archives(spark.createDataFrame([("a.zip", bytes(body))], "path string, content binary")).first()
+    assert row.member is None and "unreadable archive" in row.reason
+    paths = spark.createDataFrame([("a.png",), ("gull/a.png",), ("train/Gull/a.png",)], "path string")
+    assert [tuple(r) for r in paths.select(im.path_split(), im.path_class()).collect()] == [(None, None), (None, "gull"), ("train", "gull")]
+
+
 def test_softmax_argmax_and_tensor_json(spark, odd):
     s = images.softmax_scores(spark, odd).collect()
     for r in s:
