@@ -17,10 +17,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import ROLL_WIDTH
+from ..schema import ROLL_WIDTH, SENSORS
 from .joins import join_small
 
-SENSORS = [f"s{i}" for i in range(1, 22)]
 #: Cycles of a stretch, and how many stretches the long average takes.
 STRETCH, LONG = 10, 5
 #: Quartile distances from the median beyond which a value is a spike.

@@ -104,3 +104,9 @@ SELECT model_name, unit_id,
        arg_max(predicted, (scored_at, prediction_id)) AS predicted,
        max(scored_at) AS scored_at, count(*) AS n_scored
 FROM p GROUP BY model_name, unit_id"""
+
+WARNING_LEAD_TIME_SQL = f"""{_LP},
+asked AS (SELECT model_name, unit_id, count(*) AS n_scored, min(l.RUL) AS lowest_rul, max(l.RUL) FILTER (WHERE predicted = 1) AS lead_cycles
+          FROM preds JOIN labels l USING (unit_id, cycle) WHERE l.RUL IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN lead_cycles > 30 THEN 'early' WHEN lead_cycles <= 30 THEN 'timely' WHEN lowest_rul <= 30 THEN 'missed' ELSE 'open' END AS outcome
+FROM asked"""

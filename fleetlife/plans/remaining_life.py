@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ..operators import labels
 from ..operators import remaining_life as rl
+from ..schema import SENSORS
 from ..session import job_dir
 from ..sources.tables import load
 from . import sensors
 
-COLUMNS = ["dataset", "split", "setting1", *rl.SENSORS]
+COLUMNS = ["dataset", "split", "setting1", *SENSORS]
 
 def fit_remaining_life(spark: SparkSession, folder: str, out: str) -> None:
     """Learn from all run-to-failure engines, and save what is normal and the fitted model under ``out``."""

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, features, labels, profile, scaling, windows
+from ..operators import cleaning, features, labels, profile, scaling, spikes, windows
 from ..schema import (FEATURE_COLUMNS, HORIZON, READING_VALUES, READINGS_COLUMNS, ROLLED, SCALED,
                       SEQUENCE_LENGTH, WARMUP_ROWS)
 from ..session import job_dir
@@ -198,12 +198,17 @@ def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, folder: str, approx: bool = False) -> DataFrame:
+    """Summary of every column of the scaled training readings, per dataset."""
     c = clean(spark, folder, VALUES)
     train = c.filter(F.col("split") == "train")
     scaled = features.scaled_readings(train, features.fit_scaler(c))
     lab = labels.with_rul(scaled).withColumn("label1", labels.label_from_rul(F.col("RUL")))
-    return profile.describe(lab, ["cycle", "RUL", "label1"] + SCALED, group="dataset",
-                            approx=approx)
+    columns = ["cycle", "RUL", "label1"] + SCALED
+    if not approx:  # exact quartiles read the table several times
+        path = job_dir(spark, "described")
+        lab.select("dataset", *columns).write.parquet(path)
+        lab = spark.read.parquet(path)
+    return profile.describe(lab, columns, group="dataset", approx=approx)
 
 
 def describe_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,3 +250,18 @@ def merge_readings_increment(spark: SparkSession, folder: str, cutoff=None,
                                  os.path.join(out, "staging"))
     counts.write.mode("overwrite").parquet(os.path.join(out, "merge_counts"))
     return cleaning.read_clean_table(spark, table)
+
+
+def screen_sensor_spikes(spark: SparkSession, folder: str, factor: float = spikes.FACTOR, out_dir: str | None = None) -> DataFrame:
+    """Sensor values more than ``factor`` times the median at their operating condition.
+
+    The clean readings without them are written to ``screened`` under ``out_dir``,
+    ready for fitting a scaler.
+    """
+    out = out_dir or job_dir(spark, "sensor_spikes")
+    clean(spark, folder).write.parquet(os.path.join(out, "clean"))
+    rows = spark.read.parquet(os.path.join(out, "clean"))
+    spikes.typical_values(rows).write.parquet(os.path.join(out, "typical"))
+    typical = spark.read.parquet(os.path.join(out, "typical"))
+    spikes.without_spikes(rows, typical, factor).write.parquet(os.path.join(out, "screened"))
+    return spikes.sensor_spikes(rows, typical, factor)

@@ -7,7 +7,7 @@ The test suite runs both and compares them.
 
 from __future__ import annotations
 
-from ..schema import MODEL_INPUTS, READING_VALUES, ROLLED, SCALED
+from ..schema import MODEL_INPUTS, READING_VALUES, ROLLED, SCALED, SENSORS
 
 
 
@@ -203,3 +203,10 @@ WITH r AS (SELECT unit_id, cycle, {_VALS}, dataset, split, source_file, recorded
 k AS (SELECT unit_id, cycle, count(*) AS n, count(DISTINCT r) AS v FROM r GROUP BY unit_id, cycle)
 SELECT CAST(sum(n) AS BIGINT) AS n_input, CAST(sum(n) - sum(v) AS BIGINT) AS n_exact_repeats,
        CAST(sum(v) - count(*) AS BIGINT) AS n_superseded, count(*) AS n_clean FROM k"""
+
+SCREEN_SENSOR_SPIKES_SQL = f"""WITH {CLEAN_CTE},
+long AS (UNPIVOT (SELECT unit_id, cycle, dataset, round(setting1) AS a, round(setting2) AS b, round(setting3) AS c, {', '.join(SENSORS)} FROM clean)
+         ON {', '.join(SENSORS)} INTO NAME sensor VALUE value),
+usual AS (SELECT dataset, a, b, c, sensor, median(abs(value)) AS typical FROM long WHERE a + b + c IS NOT NULL GROUP BY ALL)
+SELECT unit_id, cycle, sensor, value, typical, abs(value) / typical AS ratio
+FROM long JOIN usual USING (dataset, a, b, c, sensor) WHERE typical > 0 AND abs(value) > 5 * typical"""

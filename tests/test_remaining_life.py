@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.operators import remaining_life as rl
 from fleetlife.plans import remaining_life, sensors
+from fleetlife.schema import SENSORS
 from fleetlife.sources.tables import load
 
 
@@ -37,7 +38,7 @@ def test_missing_and_spiked_values_still_give_an_answer(spark, sf_large, fitted)
     spiked = rows.withColumn("s11", F.when(newest, F.col("s11") * 10).otherwise(F.col("s11")))
     for unit, life in {r.unit_id: r.predicted_rul for r in rl.predicted_life(spiked, normal, model).collect()}.items():
         assert life == pytest.approx(plain[unit], abs=25)
-    nothing = rows.withColumns({s: F.lit(None).cast("double") for s in ("setting1", *rl.SENSORS)})
+    nothing = rows.withColumns({s: F.lit(None).cast("double") for s in ("setting1", *SENSORS)})
     assert all(r.predicted_rul >= 0 for r in rl.predicted_life(nothing, normal, model).collect())
     # Too few readings, and a dataset in which no engine has failed.
     assert rl.predicted_life(rows.where("cycle < 4"), normal, model).where("predicted_rul is not null").count() == 0

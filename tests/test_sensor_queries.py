@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlife.plans import sensors, sensors_sql
+from fleetlife.schema import SENSORS
 from oracle import assert_same
 
 CASES = [
@@ -28,6 +30,7 @@ CASES = [
     ("describe_columns", sensors_sql.DESCRIBE_COLUMNS_SQL),
     ("table_shape", sensors_sql.TABLE_SHAPE_SQL),
     ("clean_readings_report", sensors_sql.CLEANING_REPORT_SQL),
+    ("screen_sensor_spikes", sensors_sql.SCREEN_SENSOR_SPIKES_SQL),
 ]
 
 
@@ -36,3 +39,24 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(sensors, name)(spark, folder), folder, sql)
+
+
+def test_readings_without_spikes(spark, sf_tiny, tmp_path):
+    found = sensors.screen_sensor_spikes(spark, sf_tiny, out_dir=str(tmp_path))
+    before, after = sensors.clean_readings(spark, sf_tiny), spark.read.parquet(str(tmp_path / "screened"))
+    assert after.columns == before.columns and after.count() == before.count()
+    changed = before.join(after.withColumnsRenamed({s: f"new_{s}" for s in SENSORS}), ["unit_id", "cycle"]).select(
+        "unit_id", "cycle", F.inline(F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value"), F.col(f"new_{s}").alias("new")) for s in SENSORS])))
+    changed = changed.where("not value <=> new")
+    assert changed.where("new is not null").count() == 0
+    assert sorted(map(tuple, changed.drop("new").collect())) == sorted(map(tuple, found.select("unit_id", "cycle", "sensor", "value").collect()))
+
+
+def test_approximate_quartiles_and_preview(spark, sf_tiny):
+    exact = {(r.dataset, r.column): r for r in sensors.describe_columns(spark, sf_tiny).collect()}
+    for r in sensors.describe_columns_approx(spark, sf_tiny).collect():
+        e = exact[r.dataset, r.column]
+        assert (r["count"], r.min, r.max) == (e["count"], e.min, e.max)
+        assert r["count"] == 0 or e.min <= r.q25 <= r.q50 <= r.q75 <= e.max
+    first = [(r.unit_id, r.cycle) for r in sensors.preview_features(spark, sf_tiny).collect()]
+    assert first == sorted(first) and len(first) <= 5
