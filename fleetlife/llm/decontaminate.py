@@ -1,10 +1,10 @@
 """Benchmark passages in documents, found through spaced seeds.
 
 Texts are cut into overlapping windows of words.  The positions of a window form
-four interleaved groups, and each seed ignores two of them.  However two words
-of a copied window were replaced, some seed ignores them both, so its hash still
-equals that of the benchmark's window.  Windows that meet are then compared word
-by word.
+four interleaved groups, and each seed ignores two of them, or one in a window
+of under ten words.  However two words (or one) of a copied window were
+replaced, some seed ignores them, so its hash still equals that of the
+benchmark's window.  Windows that meet are then compared word by word.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ WINDOW = 13
 SIMILARITY = 0.8
 #: Shorter benchmark items say too little to be recognised.
 SHORTEST = 5
-SEEDS = list(combinations(range(4), 2))
 #: Bits of the filter that documents' windows pass before they are joined; it has this size for any benchmark.
 FILTER_BITS = 1 << 26
 WEIGHTS = np.random.default_rng(13).integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
@@ -39,13 +38,13 @@ def plain_words(text: Column) -> Column:
 def seed_hashes(words: np.ndarray, length: int) -> list[np.ndarray]:
     """For each seed, a hash of every ``length``-word window of the word hashes.
 
-    Windows shorter than WINDOW stand for whole short items; they have one seed that ignores nothing.
+    Windows shorter than WINDOW stand for whole short items.
     """
     n = max(0, words.size - length + 1)
     groups = [np.zeros(n, np.uint64) for _ in range(4)]
     for i in range(length):
         groups[i % 4] += words[i : i + n] * WEIGHTS[i]
-    kept = SEEDS if length == WINDOW else [range(4)]
+    kept = combinations(range(4), 2 if length >= 10 else 3)
     salt = lambda k: np.uint64(0x9E3779B97F4A7C15) * np.uint64(1 + k + 8 * length)
     with np.errstate(over="ignore"):
         return [(sum(groups[g] for g in seed) + salt(k)) * np.uint64(0xD6E8FEB86659FD93) for k, seed in enumerate(kept)]
@@ -120,22 +119,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """One row for each document and benchmark item that share a passage.
 
     A shared passage is a window of 13 words of which at least ``similarity``
-    are equal, in place, or the whole of an item of 5 to 12 words, unchanged.
-    Case, punctuation and white space don't count.  Columns: ``key``, ``item``
-    (of items with the same window the smallest), ``first_word`` and
-    ``last_word`` of the overlap in the document, ``windows`` and the best
-    ``similarity``.  Null texts have no passages; rows without a key or item are
-    left out; other columns are ignored.
+    are equal, in place, or as much of the whole of an item of 5 to 12 words.
+    Shorter items are not looked for.  Case, punctuation and white space don't
+    count.  Columns: ``key``, ``item``, ``first_word`` and ``last_word`` of the
+    overlap in the document, ``windows`` and the best ``similarity``.  Items
+    that have a passage in common are all reported.  Null texts have no
+    passages; rows without a key or item are left out; other columns are ignored.
     """
     items = benchmark.select(F.col(item).alias("key"), plain_words(F.col(item_text)).alias("text")).where("key is not null")
     sizes = items.select(F.size(F.split(F.trim("text"), " ")).alias("n")).where(F.col("n").between(SHORTEST, WINDOW - 1)).distinct()
     lengths = [*sorted(r.n for r in sizes.collect()), WINDOW]
-    known = saved(_found(items, lengths, True).groupBy("hash", "words").agg(F.min("key").alias("item")), "benchmark-windows")
+    owned = saved(_found(items, lengths, True).select("hash", "words", F.col("key").alias("item")).distinct(), "benchmark-windows")
+    known = saved(owned.select("hash", "words").distinct(), "benchmark-hashes")
     mine = docs.select(F.col(key).alias("key"), plain_words(F.col(text)).alias("text")).where("key is not null")
     hits = saved(_found(mine, lengths, False, _filter(known)), "window-hits")
     same = F.aggregate(F.zip_with("words", "_words", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     close = (hits.join(known.withColumnRenamed("words", "_words"), "hash").where(F.size("words") == F.size("_words"))
              .withColumn("close", same / F.size("words")).where(F.col("close") >= similarity))
-    return close.groupBy("key", "item").agg(
-        F.min("at").alias("first_word"), F.max(F.col("at") + F.size("words") - 1).alias("last_word"),
+    # A window meets its like by several seeds; its owners are looked up once.
+    found = close.groupBy("key", "at", "_words").agg(F.max("close").alias("close"), F.size("_words").alias("length"))
+    owners = owned.select(F.col("words").alias("_words"), "item").distinct()
+    return found.join(owners, "_words").groupBy("key", "item").agg(
+        F.min("at").alias("first_word"), F.max(F.col("at") + F.col("length") - 1).alias("last_word"),
         F.count_distinct("at").alias("windows"), F.max("close").alias("similarity")).withColumnsRenamed({"key": key, "item": item})

@@ -9,7 +9,7 @@ counts once a stretch of the document holds 80% of the template's shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlife.llm.storage import saved
@@ -19,7 +19,8 @@ SHINGLE = 5
 CONTAINED = 0.8
 WINDOW, STRIDE = 16, 8
 #: Bands of one hash each: windows with similarity s share at least one with probability 1 - (1 - s) ** 4.
-BANDS = [0x243F6A8885A308D3, 0x13198A2E03707344, 0x24093822299F31D0, 0x082EFA98EC4E6C89]
+#: Their leading bits differ, so they pick hashes independently of each other.
+BANDS = [0x243F6A8885A308D3, 0x452821E638D01377, 0x2299F31D0082EFA9 - 2**63, 0x64E6C89452821E63 - 2**63]
 #: Template keys that are broadcast; a larger set is joined by shuffling.
 BROADCAST_KEYS = 200_000
 
@@ -42,6 +43,26 @@ TEMPLATES = {
     "GPL-3.0 header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "GPL-2.0 notice": "licensed under the GNU General Public License, version 2",
+    "GPL-2.0 header": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    "AGPL-3.0 header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "LGPL-2.1 header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "BSD conditions": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies."),
+    "CC-BY-SA-4.0 notice": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0 notice": "licensed under a Creative Commons Attribution 4.0 International License",
 }
@@ -81,6 +102,10 @@ def license_templates(spark: SparkSession) -> DataFrame:
 def license_notices(docs: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document and license whose notice it holds: ``key``, ``license``, ``containment``, ``first_word``.
 
+    Licenses of one family have nearly the same text.  Of long notices that begin
+    at about the same word only the one held most fully counts, and likewise of
+    short ones.
+
     ``templates`` has ``license`` and ``text``; those under five words are never
     found.  Rows without a key are left out, null texts hold nothing, and other
     columns don't matter.
@@ -101,4 +126,8 @@ def license_notices(docs: DataFrame, templates: DataFrame, key: str = "doc_id",
              .agg(F.max("retrieves").alias("retrieved"), F.min("at").alias("at"),
                   F.count_distinct(F.when(F.col("kind") == 0, F.col("value"))).alias("held"))
              .withColumn("containment", F.col("held") / F.col("distinct")).where(F.col("retrieved") & (F.col("containment") >= CONTAINED)))
-    return found.groupBy(F.col("_key").alias(key), "license").agg(F.max("containment").alias("containment"), F.min("at").cast("long").alias("first_word"))
+    notices = found.groupBy("_key", "license", (F.col("distinct") >= WINDOW).alias("long")).agg(
+        F.max("containment").alias("containment"), F.min("at").cast("long").alias("first_word"))
+    near = Window.partitionBy("_key", "long").orderBy("first_word").rangeBetween(-WINDOW, WINDOW)
+    return (notices.withColumn("best", F.max("containment").over(near)).where(F.col("containment") == F.col("best"))
+            .select(F.col("_key").alias(key), "license", "containment", "first_word"))

@@ -162,11 +162,35 @@ def test_benchmark_overlaps_tolerate_substitutions(spark, none):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(10, " ".join(passage)), (11, " ".join(passage)), (12, "So short a test item!"), (13, None), (14, "the")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in decontaminate.benchmark_overlaps(texts, items).collect()}
-    assert set(got) == {(1, 10), (2, 10), (6, 12)}
+    assert set(got) == {(1, 10), (1, 11), (2, 10), (2, 11), (6, 12)}
     assert (got[1, 10].first_word, got[1, 10].last_word, got[1, 10].similarity) == (2, 21, 1.0)
     assert decontaminate.benchmark_overlaps(none, items).count() == 0 == decontaminate.benchmark_overlaps(texts, items.limit(0)).count()
 
 
+def test_benchmark_overlaps_equal_comparing_all_windows(spark):
+    draw = np.random.default_rng(8)
+    passages = [[f"w{x}" for x in draw.integers(0, 60, n)] for n in (3, 5, 6, 9, 10, 12, 13, 15, 30)]
+    passages += [passages[-1][4:20], passages[1]]  # items that share windows
+    texts = []
+    for passage in passages * 6:
+        copy = [w if draw.random() > 0.12 else "other" for w in passage]
+        texts.append([f"w{x}" for x in draw.integers(0, 60, 4)] + copy + ["end"] * int(draw.integers(0, 3)))
+
+    def windows(words, length):
+        return [(i, words[i : i + length]) for i in range(len(words) - length + 1)]
+
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(passages):
+            length = min(13, len(item))
+            same = {at: max(sum(a == b for a, b in zip(w, v)) / length for _, v in windows(item, length)) for at, w in windows(text, length)} if length >= 5 else {}
+            if close := {at: s for at, s in same.items() if s >= 0.8}:
+                expected[d, i] = (min(close), max(close) + length - 1, len(close), max(close.values()))
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{key} long, text string")
+    found = decontaminate.benchmark_overlaps(frame(texts, "doc_id"), frame(passages, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): (r.first_word, r.last_word, r.windows, r.similarity) for r in found} == expected and len(expected) > 20
+
+
 def test_personal_data(spark, none):
     texts = ["é a@b.co_m@d.e.f 1.2.3.256 1.2.3.4.5", "4111 1111-1111 1111 and 4111111111111112", "+49 (30) 1234-567. +1", None, "a" * 50_000 + " " + "1 " * 20_000, "a@b", "7.7.7.7"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -207,6 +231,13 @@ def test_license_notices(spark, none):
     assert licenses.license_notices(none, templates).count() == 0
 
 
+def test_each_license_is_told_from_its_family(spark):
+    names = [n for n in licenses.TEMPLATES if n.split()[1] in ("header", "conditions", "permission")]
+    rows = [(i, "filler words before it " * 5 + licenses.TEMPLATES[n] + " and more words after it") for i, n in enumerate(names)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found if r.license in names) == list(enumerate(names))
+
+
 def test_url_lists_at_fetch_time(spark):
     changes = spark.createDataFrame([("l", "bad.test", "spam", "add", "2025-01-10"), ("l", "bad.test", "spam", "remove", "2025-03-01"),
                                      ("l", "bad.test/fine", "allow", "add", "2025-02-01"), ("l", None, "spam", "add", "2025-01-01")],
