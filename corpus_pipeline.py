@@ -25,8 +25,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered ``docs`` but for the rows named in ``dropped``, which are fewer than what stays."""
-    return docs.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    """Numbered ``docs`` but for the rows named in ``dropped``.
+
+    Those are stored first: Spark then knows their size before it plans the join,
+    and doesn't shuffle all documents for the sake of a few numbers.
+    """
+    return docs.join(saved(dropped.select(ROW).distinct(), "dropped-rows"), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
