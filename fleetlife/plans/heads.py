@@ -25,9 +25,12 @@ from ..operators import heads as hd
 from ..operators import images as im
 from ..operators.runs import DELAY_STEPS, SLACK_FACTOR
 from ..session import job_dir
+from ..sources.run_log import Run, now, save_runs
 from . import images
 
 BACKBONE = "resnet18_v1"
+#: Epochs after which the learning rate of a fine-tuned head falls.
+DECAY_EPOCHS = 7
 LR_RANGE = (0.0005, 0.005)
 MOMENTUM_RANGE = (0.9, 0.99)
 
@@ -68,6 +71,33 @@ def train_transfer_head(spark: SparkSession, folder: str, epochs: int = 25, lear
     return _predict(val, hd.load_head(spark, os.path.join(out, "head")))
 
 
+def fine_tune_image_head(spark: SparkSession, folder: str, epochs: int = 25, batch_size: int = 4, learning_rate: float = 0.001,
+                         momentum: float = 0.9, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Train the image head epoch by epoch, and report how each epoch did on the training and the validation images.
+
+    The learning rate falls tenfold every DECAY_EPOCHS epochs.  The head of
+    the epoch with the highest validation accuracy, the earliest of equals, is
+    saved as ``head`` under ``out_dir``, beside the record of the run.
+    ``best_val_acc`` is the highest validation accuracy up to a row.
+    """
+    out, started = out_dir or job_dir(spark, "fine_tuned_head"), now()
+    rows = stored_embeddings(spark, folder, out)
+    train, val = hd.dealt_out(rows.filter(F.col("split") == "train")), rows.filter(F.col("split") == "val")
+    n_classes = rows.agg(F.max("y")).first()[0] + 1
+    head = hd.train_head(train, val, 64, n_classes, epochs, learning_rate, momentum, batch_size, seed, decay_every=DECAY_EPOCHS)
+    train.unpersist()
+    hd.save_head(spark, head, os.path.join(out, "head"))
+    log, best = [], 0.0
+    for epoch, figures in enumerate(head.history):
+        log.append((epoch, "train", *figures.train, best, epoch == head.kept))
+        best = max(best, figures.val.accuracy)
+        log.append((epoch, "val", *figures.val, best, epoch == head.kept))
+    save_runs(spark, out, "image-head-train", [
+        Run("train", started, now(), params={"learning_rate": learning_rate, "momentum": momentum, "epochs": epochs},
+            metrics=[(step, "best_val_acc", row[5]) for step, row in enumerate(log)])])
+    return spark.createDataFrame(log, "epoch int, phase string, n long, loss double, accuracy double, best_val_acc double, kept boolean")
+
+
 def sample_settings(n: int, seed: int):
     """``n`` (learning rate, momentum) pairs drawn uniformly from the sweep ranges."""
     rng = np.random.default_rng(seed)
@@ -82,8 +112,8 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
     Each trial logs its best validation accuracy twice per epoch (before and
     after the epoch's update, as a train-then-validate loop does).  A trial
     is stopped at the first logged step >= ``delay`` where its best is below
-    the sweep leader / (1 + slack).  The sweep's runs and metric logs are
-    written under ``out_dir``; the result has one row per trial.
+    the sweep leader / (1 + slack).  The sweep is recorded under ``out_dir``
+    in the layouts of ``runs`` and ``run_metrics``; the result has one row per trial.
     """
     out = out_dir or job_dir(spark, "head_sweep")
     rows = stored_embeddings(spark, folder, out)
@@ -92,17 +122,17 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
     settings = sample_settings(trials, seed)
     lock = threading.Lock()
     logs: dict[int, dict[int, float]] = {i: {} for i in range(trials)}
-    state = {}
+    state, times = {}, {}
 
     def leader(step):
         return max((v for t in logs.values() for s, v in t.items() if s <= step), default=None)
 
     def run(i):
         lr, mom = settings[i]
-        best = [0.0]
+        best, started = [0.0], now()
 
         def on_epoch(epoch, head):
-            acc = head.history[-1][2]
+            acc = head.history[-1].val.accuracy
             with lock:
                 steps = [(2 * epoch, best[0])]
                 best[0] = max(best[0], acc)
@@ -118,6 +148,7 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
         hd.train_head(train, val, 64, n_classes, epochs, lr, mom, seed=seed + i, on_epoch=on_epoch)
         with lock:
             state.setdefault(i, ("Completed", None, epochs))
+            times[i] = started, now()
 
     with ThreadPoolExecutor(max_workers=concurrent) as pool:
         list(pool.map(run, range(trials)))
@@ -132,13 +163,12 @@ def sweep_image_head(spark: SparkSession, folder: str, trials: int = 8, concurre
                                                            "epochs_run", "final_best", "pruned_step"]),
                                "trial int, learning_rate double, momentum double, status string, "
                                "epochs_run int, final_best double, pruned_step int")
-    metric_rows = [(i, s, "best_val_acc", v) for i in logs for s, v in sorted(logs[i].items())]
-    spark.createDataFrame(metric_rows, "trial int, step int, metric string, value double").write.mode(
-        "overwrite").parquet(os.path.join(out, "run_metrics"))
-    df.write.mode("overwrite").parquet(os.path.join(out, "runs"))
+    save_runs(spark, out, "image-head-sweep", [
+        Run("sweep_child", *times[i], i, state[i][0], {"learning_rate": lr, "momentum": mom, "epochs": epochs},
+            [(s, "best_val_acc", v) for s, v in sorted(logs[i].items())]) for i, (lr, mom) in enumerate(settings)], parent_type="sweep")
     w = Window.orderBy(
         F.col("final_best").desc_nulls_last(), "trial")
-    return spark.read.parquet(os.path.join(out, "runs")).withColumn(
+    return df.withColumn(
         "rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
 
 
