@@ -33,9 +33,9 @@ p AS (SELECT *, min(value) OVER (PARTITION BY run_id ORDER BY step
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_min FROM v),
 s AS (SELECT run_id, min(step) FILTER (WHERE prev_min IS NOT NULL AND value >= prev_min) AS stop_epoch
       FROM p GROUP BY run_id)
-SELECT v.run_id, CAST(any_value(s.stop_epoch) AS INTEGER) AS stop_epoch,
+SELECT r.run_id, CAST(any_value(s.stop_epoch) AS INTEGER) AS stop_epoch,
        min(v.value) FILTER (WHERE s.stop_epoch IS NULL OR v.step < s.stop_epoch) AS best_val_loss
-FROM v JOIN s USING (run_id) GROUP BY v.run_id"""
+FROM runs r LEFT JOIN v USING (run_id) LEFT JOIN s USING (run_id) WHERE r.run_type = 'train' GROUP BY r.run_id"""
 
 _SWEEP = f"""{_VALS},
 ch AS (SELECT run_id, parent_run_id FROM runs WHERE run_type = 'sweep_child'),
