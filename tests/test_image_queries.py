@@ -157,3 +157,12 @@ def test_softmax_argmax_and_tensor_json(spark, odd):
     for r in images.tensor_json(spark, odd).collect():
         e = emb[(r.path, r.backbone)]
         assert [None if x != x else x for x in e] == [None if x is None else x for x in r.decoded]
+
+
+def test_augmented_crops_are_stored_small(spark, sf_small):
+    rows = images.images_augment(spark, sf_small, epochs=2).collect()
+    train = images.decoded_files(spark, sf_small).filter(F.col("reason").isNull() & (F.col("split") == "train"))
+    raw = {(r.path, r.epoch): r.pixels for r in im.images_augment(train, 2).collect()}
+    assert len(rows) == len(raw) > 0
+    assert all(decode_png(r.pixels).tobytes() == raw[r.path, r.epoch] for r in rows)
+    assert sum(len(r.pixels) for r in rows) < 0.4 * sum(map(len, raw.values()))
