@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlife.functions.png import decode_png, encode_png
 from fleetlife.operators import images as im
@@ -166,3 +167,9 @@ def test_augmented_crops_are_stored_small(spark, sf_small):
     assert len(rows) == len(raw) > 0
     assert all(decode_png(r.pixels).tobytes() == raw[r.path, r.epoch] for r in rows)
     assert sum(len(r.pixels) for r in rows) < 0.4 * sum(map(len, raw.values()))
+
+
+def test_images_reach_python_a_few_at_a_time(spark):
+    rows = spark.range(50, numPartitions=1).select(F.col("id").cast("string").alias("path"))
+    sizes = im._map_few(rows, lambda few: {"n": [len(few)] * len(few)}, T.StructType([T.StructField("n", T.IntegerType())]), 8).collect()
+    assert len(sizes) == 50 and {r.n for r in sizes} == {8, 2}
