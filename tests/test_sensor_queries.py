@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlife.operators import windows
 from fleetlife.plans import sensors, sensors_sql
 from fleetlife.schema import SENSORS
 from oracle import assert_same
@@ -60,3 +61,13 @@ def test_approximate_quartiles_and_preview(spark, sf_tiny):
         assert r["count"] == 0 or e.min <= r.q25 <= r.q50 <= r.q75 <= e.max
     first = [(r.unit_id, r.cycle) for r in sensors.preview_features(spark, sf_tiny).collect()]
     assert first == sorted(first) and len(first) <= 5
+
+
+def test_tail_is_marked_without_moving_wide_rows(spark):
+    rows = spark.range(1000).selectExpr("if(id % 7 = 0, 'a', 'b') as dataset", "id % 13 as unit_id", "id as cycle").union(
+        spark.createDataFrame([("short", 1, 5)], "dataset string, unit_id long, cycle long"))
+    order = ("unit_id", "cycle")
+    for share, tail_is_floor in ((0.2, True), (0.1, False), (0.0, True), (1.0, True)):
+        want = windows.tail_split(rows, "dataset", order, share, tail_is_floor).select("dataset", *order, "is_validation")
+        marked = windows.mark_tail(rows.filter("cycle % 2 = 0"), rows, "dataset", order, share, tail_is_floor).select(*want.columns)
+        assert sorted(marked.collect()) == sorted(want.filter("cycle % 2 = 0").collect())
