@@ -17,8 +17,8 @@ from .joins import join_small
 
 #: Values of a group that are sorted in one task.
 HELD = 10_000
-#: Steps of the sketch. Its error is far below one of them.
-STEPS, ACCURACY = 256, 10_000
+#: Steps of the sketch. Its error is far below one of them, and no quartile lies on the edge of a step, so both of its neighbours share one.
+STEPS, ACCURACY = 255, 10_000
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -45,19 +45,25 @@ def exact_percentiles(values: DataFrame, keys: list[str], shares: list[float], h
     between = (F.col("lo").isNull() | (F.col("value") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("value") < F.col("hi")))
     wanted = wanted.withColumnRenamed("value", "known")
     while wanted.where(crowded).count():
-        sketched = join_small(values, wanted.where(crowded), keys).where(between).groupBy(*keys, "rank", "below", "inside", "lo", "hi").agg(
-            F.percentile_approx("value", [i / STEPS for i in range(STEPS + 1)], ACCURACY).alias("steps"))
+        # Ranks between the same bounds share their sketch and their count.
+        spans = wanted.where(crowded).groupBy(*keys, "below", "inside", "lo", "hi").agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
+        sketched = join_small(values, spans, keys).where(between).groupBy(*keys, "ranks", "below", "inside", "lo", "hi").agg(
+            F.percentile_approx("value", [i / STEPS for i in range(STEPS + 1)], ACCURACY).alias("steps")).withColumn("rank", F.explode("ranks"))
         step = F.floor((F.col("rank") - F.col("below")) / F.col("inside") * STEPS).cast("int")
         # One step more on either side covers the sketch's error.
         closer = _stored(sketched.select(*keys, "rank", F.when(step > 0, F.get("steps", step - 1)).otherwise(F.col("lo")).alias("lo"),
-                                         F.when(step < STEPS - 1, F.get("steps", step + 2)).otherwise(F.col("hi")).alias("hi")))
-        counted = join_small(values, closer, keys).groupBy(*keys, "rank", "lo", "hi").agg(
-            F.count_if(F.col("value") < F.col("lo")).alias("less"), F.count_if(F.col("value") <= F.col("lo")).alias("below"), F.count_if(between).alias("inside"))
+                                         F.when(step < STEPS - 1, F.get("steps", step + 2)).otherwise(F.col("hi")).alias("hi")).groupBy(
+                                             *keys, "lo", "hi").agg(F.array_sort(F.collect_list("rank")).alias("ranks")))
+        counted = join_small(values, closer, keys).groupBy(*keys, "ranks", "lo", "hi").agg(
+            F.count_if(F.col("value") < F.col("lo")).alias("less"), F.count_if(F.col("value") <= F.col("lo")).alias("below"), F.count_if(between).alias("inside")).withColumn(
+            "rank", F.explode("ranks")).drop("ranks")
         # Values that equal a bound are settled here, however many they are.
         known = F.when((F.col("rank") >= F.col("less")) & (F.col("rank") < F.col("below")), F.col("lo")).when(
             F.col("rank") >= F.col("below") + F.col("inside"), F.col("hi"))
         wanted = _stored(wanted.where(~crowded).unionByName(counted.withColumn("known", known).drop("less")))
-    few = join_small(values, wanted.where("known is null"), keys).where(between).groupBy(*keys, "rank", "below").agg(F.sort_array(F.collect_list("value")).alias("all"))
+    spans = wanted.where("known is null").groupBy(*keys, "below", "lo", "hi").agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
+    few = join_small(values, spans, keys).where(between).groupBy(*keys, "ranks", "below", "lo", "hi").agg(
+        F.sort_array(F.collect_list("value")).alias("all")).withColumn("rank", F.explode("ranks"))
     found = few.select(*keys, "rank", F.get("all", (F.col("rank") - F.col("below")).cast("int")).alias("value")).unionByName(
         wanted.where("known is not null").select(*keys, "rank", F.col("known").alias("value")))
     by_rank = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))

@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from fleetlife.operators import order_statistics
 from fleetlife.operators.order_statistics import exact_percentiles
 
 SHARES = [0.0, 0.25, 0.5, 0.9, 1.0]
@@ -22,3 +25,12 @@ def test_same_as_sorting(spark, held):
 
 def test_empty_table(spark):
     assert exact_percentiles(spark.createDataFrame([], "name string, value double"), ["name"], SHARES).count() == 0
+
+
+def test_neighbouring_ranks_are_counted_together(spark, monkeypatch):
+    stored, keep = [], order_statistics._stored
+    monkeypatch.setattr(order_statistics, "_stored", lambda df: stored.append(keep(df)) or stored[-1])
+    values = spark.range(10_000).select(F.lit("a").alias("k"), F.col("id").cast("double").alias("value"))
+    got = order_statistics.exact_percentiles(values, ["k"], [0.25, 0.5, 0.75], held=1000).first().percentiles
+    assert got == [2499.75, 4999.5, 7499.25]
+    assert sorted(r.ranks for df in stored if "ranks" in df.columns for r in df.collect()) == [[2499, 2500], [4999, 5000], [7499, 7500]]
