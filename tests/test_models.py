@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlife.operators import models as md
-from fleetlife.plans import heads, models, scoring, sensors
+from fleetlife.plans import heads, models, scoring, sensors, sequences
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,19 @@ def test_external_model_agrees_with_mllib(spark, sf_small, out):
         assert ext[u] == pytest.approx(got[u], abs=1e-6)
 
 
+def test_windows_are_not_shuffled(spark, sf_small):
+    w, t = models.sequence_windows(spark, sf_small)
+    plan = w._jdf.queryExecution().optimizedPlan().toString()
+    # Windows are built by the topmost sort into groups, so none follows that would move them.
+    assert "collect_list" in next(line for line in plan.splitlines() if "Window [" in line)
+    digests = sequences.split_tail_sequences(spark, sf_small).filter("dataset = 'set01'")
+    key = ["unit_id", "end_cycle", "is_validation"]
+    assert sorted(w.select(*key).collect()) == sorted(digests.select(*key).collect())
+    last = sequences.latest_sequences(spark, sf_small).join(sensors.unit_last_cycle(spark, sf_small).filter("dataset = 'set01'"), "unit_id")
+    key = ["unit_id", "first_cycle", "end_cycle", "label1"]
+    assert sorted(t.select(*key).collect()) == sorted(last.select(*key).collect())
+
+
 def test_transfer_head_accuracy(spark, sf_small, out):
     p = heads.train_transfer_head(spark, sf_small, out_dir=os.path.join(out, "head")).toPandas()
     assert len(p) > 0 and (p.label == p.predicted).mean() >= 0.9
