@@ -86,6 +86,8 @@ def test_external_model_agrees_with_mllib(spark, sf_small, out):
     from pyspark.ml.classification import LogisticRegressionModel
     d = os.path.join(out, "ext")
     ext = {r.unit_id: r.probability for r in models.predict_external_model(spark, sf_small, out_dir=d).collect()}
+    # Fitting starts from stored windows, so no task builds and caches them at once.
+    assert spark.read.parquet(os.path.join(d, "windows")).count() > 0
     lr = LogisticRegressionModel.load(os.path.join(d, "mllib"))
     _, t = models.sequence_windows(spark, sf_small)
     ml = md.flatten_windows(t)
