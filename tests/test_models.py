@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from fleetlife.operators import models as md
@@ -23,6 +24,18 @@ def test_gbt_quality(spark, sf_small, out):
     assert tp / max(1, (val.label1 == 1).sum()) >= 0.6
 
 
+def test_trees_learn_from_kept_vectors(spark, monkeypatch):
+    # Made up: the label follows the first input.
+    rows = spark.range(40).select((F.col("id") % 5).cast("double").alias("a"), (F.col("id") % 3).cast("double").alias("b"),
+                                  (F.col("id") % 5 > 2).cast("double").alias("label"))
+    kept, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, d: kept.append((d, d.storageLevel.useMemory)) or fit(self, d))
+    model = md.fit_gbt(rows, ["a", "b"], trees=3)
+    # Without that, each pass before the first tree would assemble them anew.
+    assert [k for _, k in kept] == [True] and not kept[0][0].storageLevel.useMemory
+    assert all(r.prediction == r.label for r in model.transform(rows).collect())
+
+
 def test_logistic_l1_is_optimal(spark, sf_small, out):
     coefs = {r.feature: r.coefficient for r in
              models.train_logistic_l1(spark, sf_small, out_dir=os.path.join(out, "l1")).collect()}

@@ -71,3 +71,15 @@ def test_tail_is_marked_without_moving_wide_rows(spark):
         want = windows.tail_split(rows, "dataset", order, share, tail_is_floor).select("dataset", *order, "is_validation")
         marked = windows.mark_tail(rows.filter("cycle % 2 = 0"), rows, "dataset", order, share, tail_is_floor).select(*want.columns)
         assert sorted(marked.collect()) == sorted(want.filter("cycle % 2 = 0").collect())
+
+
+def test_rolling_values_move_together(spark):
+    # Made up: one engine, and one value missing.
+    rows = spark.createDataFrame([(1, i, float(i * i), None if i == 3 else float(i)) for i in range(1, 10)], "unit_id long, pos long, a double, b double")
+    found = windows.rolling_stats(rows, ["a", "b"], 3, pos_block=12)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # One lag for each earlier row, however many columns there are.
+    assert plan.count("lag(") == 2
+    got = {r.pos: r for r in found.collect()}
+    assert [got[i].MAa for i in (1, 2)] == [None, None] and got[3].MAa == pytest.approx(14 / 3) and got[3].STDa == pytest.approx(4.041452)
+    assert [p for p, r in sorted(got.items()) if r.STDb is None] == [1, 2, 3, 4, 5] and got[6].STDb == 1
