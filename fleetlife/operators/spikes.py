screen_sensor_spikes: take medians from small sketches

Symptom: screen_sensor_spikes spilled while finding medians, because every reading became 21 rows, grouped by operating condition and sensor; with over 128 groups in a task, Spark sorts the rows instead of hashing them.
Evidence: On 7.2 million readings (8 tasks at a time, 4 GB heap), event logs show 1352 MB spilled to disk by the median steps and 868 MB by the sort that cleans readings.
Fix: Group readings by condition only, with one small quantile sketch for each sensor, and close in on the median by counting. Values are no longer multiplied, sorted or shuffled, and results stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1900 -> 1498 s, shuffle 1.38 -> 1.20 GB, spill 0.97 -> 0.00 GB, read 5.58 -> 3.87 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8895 -> 7378 s, shuffle 7.32 -> 6.85 GB, spill 7.23 -> 0.00 GB, read 32.35 -> 22.51 GB, longest task 87 -> 48 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1553 -> 1256 s, shuffle 1.18 -> 1.03 GB, spill 0.72 -> 0.00 GB, read 4.83 -> 3.39 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,9 +25,8 @@ def typical_values(clean: DataFrame) -> DataFrame:
     Readings with a missing setting have no condition and don't count.
     """
     rows = with_condition(clean).dropna(subset=CONDITION)
-    values = rows.select(*CONDITION, F.inline(F.array(*[F.struct(F.lit(s).alias("sensor"), F.abs(s).alias("value")) for s in SENSORS])))
-    medians = exact_percentiles(values, [*CONDITION, "sensor"], [0.5])
-    return medians.groupBy(*CONDITION).agg(F.map_from_entries(F.collect_list(F.struct("sensor", F.col("percentiles")[0]))).alias("typical"))
+    medians = exact_percentiles(rows.select(*CONDITION, *[F.abs(s).alias(s) for s in SENSORS]), CONDITION, [0.5], columns=SENSORS)
+    return medians.groupBy(*CONDITION).agg(F.map_from_entries(F.collect_list(F.struct("column", F.col("percentiles")[0]))).alias("typical"))
 
 
 def _spiked(sensor: str, factor: float) -> Column:

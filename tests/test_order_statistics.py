@@ -34,3 +34,16 @@ def test_neighbouring_ranks_are_counted_together(spark, monkeypatch):
     got = order_statistics.exact_percentiles(values, ["k"], [0.25, 0.5, 0.75], held=1000).first().percentiles
     assert got == [2499.75, 4999.5, 7499.25]
     assert sorted(r.ranks for df in stored if "ranks" in df.columns for r in df.collect()) == [[2499, 2500], [4999, 5000], [7499, 7500]]
+
+
+def test_ranks_outside_their_bounds_are_found(spark, monkeypatch):
+    monkeypatch.setattr(order_statistics, "MARGIN", 0)
+    values = spark.range(2000).select(F.lit("a").alias("k"), (F.col("id") * 791 % 2000).cast("double").alias("value"))
+    assert exact_percentiles(values, ["k"], [0.25, 0.75]).first().percentiles == [499.75, 1499.25]
+
+
+def test_columns_and_odd_values(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [("a", 1.0, -inf), ("a", 2.0, 4.0), ("a", nan, inf), ("a", None, 5.0), ("b", None, 3.0), (None, 1.0, 1.0)]
+    found = exact_percentiles(spark.createDataFrame(rows, "k string, x double, y double"), ["k"], [0.5], columns=["x", "y"])
+    assert sorted((r.k, r.column, r.percentiles) for r in found.collect()) == [("a", "x", [2.0]), ("a", "y", [4.5]), ("b", "y", [3.0])]

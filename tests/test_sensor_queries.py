@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.operators import windows
+from fleetlife.operators import spikes, windows
 from fleetlife.plans import sensors, sensors_sql
 from fleetlife.schema import SENSORS
 from oracle import assert_same
@@ -42,6 +42,14 @@ def test_matches_sql(spark, request, which, name, sql):
     assert_same(getattr(sensors, name)(spark, folder), folder, sql)
 
 
+def test_medians_of_all_sensors_take_one_row_for_each_reading(spark, sf_tiny, monkeypatch):
+    given, keep = [], spikes.exact_percentiles
+    monkeypatch.setattr(spikes, "exact_percentiles", lambda rows, *a, **k: given.append(rows.count()) or keep(rows, *a, **k))
+    clean = sensors.clean_readings(spark, sf_tiny)
+    assert spikes.typical_values(clean).count() > 0
+    assert given == [clean.dropna(subset=["setting1", "setting2", "setting3"]).count()]
+
+
 def test_readings_without_spikes(spark, sf_tiny, tmp_path):
     found = sensors.screen_sensor_spikes(spark, sf_tiny, out_dir=str(tmp_path))
     before, after = sensors.clean_readings(spark, sf_tiny), spark.read.parquet(str(tmp_path / "screened"))
