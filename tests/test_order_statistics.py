@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from fleetlife.operators import order_statistics
+from fleetlife.operators import column_percentiles, order_statistics
 from fleetlife.operators.order_statistics import exact_percentiles
 
 SHARES = [0.0, 0.25, 0.5, 0.9, 1.0]
@@ -37,9 +37,9 @@ def test_neighbouring_ranks_are_counted_together(spark, monkeypatch):
 
 
 def test_ranks_outside_their_bounds_are_found(spark, monkeypatch):
-    monkeypatch.setattr(order_statistics, "MARGIN", 0)
+    monkeypatch.setattr(column_percentiles, "MARGIN", 0)
     values = spark.range(2000).select(F.lit("a").alias("k"), (F.col("id") * 791 % 2000).cast("double").alias("value"))
-    assert exact_percentiles(values, ["k"], [0.25, 0.75]).first().percentiles == [499.75, 1499.25]
+    assert exact_percentiles(values, ["k"], [0.25, 0.75], columns=["value"]).first().percentiles == [499.75, 1499.25]
 
 
 def test_columns_and_odd_values(spark):
